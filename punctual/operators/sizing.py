@@ -1,0 +1,36 @@
+"""Broadcast decisions.
+
+A side is broadcast only when its size has a bound that does not grow with
+the observation history (a calendar range, a feed registry, a schedule), or
+when a cheap count proves it small.  Everything else is left to adaptive
+execution, which switches a join to broadcast only after measuring the
+shuffled side at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count this library broadcasts on a proven bound.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_bounded(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when its known upper bound on rows is within ``limit``.
+
+    ``row_bound`` must be a bound derived from parameters or from the
+    structure of the data (for example minutes in a calendar range), not a
+    guess.  Above the limit the planner chooses the join strategy.
+    """
+    return F.broadcast(df) if row_bound <= limit else df
+
+
+def broadcast_if_counted_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` after a count proves it holds at most ``limit`` rows.
+
+    Use only for frames that are cheap to count (small registries and
+    dimension extracts); the count runs the frame's plan once.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
