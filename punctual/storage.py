@@ -15,9 +15,9 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
