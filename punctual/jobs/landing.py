@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctual.functions.timestamps import localize
 from punctual.jobs.context import TransitData
 from punctual.plans import landing
 from punctual.storage import new_run_dir
@@ -41,7 +42,7 @@ def land_snapshots(spark: SparkSession, root: str) -> DataFrame:
     listed = F.coalesce(F.col("data.data.list"), F.col("data.list"))
     return docs.select(
         "path",
-        F.col("metadata.timestamp").cast("timestamp_ntz").alias("timestamp"),
+        localize(F.col("metadata.timestamp")).alias("timestamp"),
         F.col("metadata.hour").alias("hour"),
         F.col("metadata.day_type").alias("day_type"),
         F.col("metadata.collection_interval_minutes").alias("collection_interval_minutes"),

@@ -84,3 +84,35 @@ def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return analysis.approx_distinct_vehicles(TransitData(spark, root).staged_vehicles)
+
+
+def export_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write the whole mart as CSV with a header; returns the files read back with the mart schema."""
+    from punctual.sources import mart_csv
+    from punctual.storage import new_run_dir
+
+    m = TransitData(spark, root).mart
+    path = new_run_dir(spark, "mart_csv")
+    mart_csv.export_mart(m, path)
+    return mart_csv.read_mart_csv(spark, path, m.schema)
+
+
+def scan_mart_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the mart, then read the export back as the 23 typed analysis columns."""
+    from punctual.sources import mart_csv
+    from punctual.storage import new_run_dir
+
+    m = TransitData(spark, root).mart
+    path = new_run_dir(spark, "mart_csv")
+    mart_csv.export_mart(m, path)
+    return mart_csv.scan_mart_csv(spark, path, m.columns)
+
+
+def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of the warehouse's key, not-null and reference rules."""
+    from punctual.operators import audit
+
+    data = TransitData(spark, root)
+    return audit.audit_report(audit.constraint_violations(
+        data.registry, data.dim_route, data.dim_stop, data.dim_vehicle, data.dim_weather, data.dim_time, data.facts,
+    ))

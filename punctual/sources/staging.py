@@ -24,18 +24,14 @@ def _load_time() -> Column:
     return F.current_timestamp().cast("timestamp_ntz")
 
 
-def stage_vehicles(positions: DataFrame, polls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One typed row per listed vehicle of every poll that has a vehicle list.
+def stage_vehicle_rows(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Type one row per listed vehicle that carries its poll's raw time string ``polled_at``.
 
     Ids, plates, labels, models, status and speed are copied exactly; bearing is
     rounded half to even; the timestamp is the poll time as local wall clock;
     ``service_date`` is kept only when it is an eight-character real date.
-    A truncated poll keeps the rows that were read from it.
     """
-    poll_times = polls.where(F.col("payload") != PAYLOAD_WITHOUT_LIST).select(
-        "poll_id", localize("polled_at", zone).alias("timestamp")
-    )
-    return positions.join(poll_times, "poll_id", "inner").select(
+    return rows.select(
         "poll_id",
         "vehicle_id",
         "trip_id",
@@ -48,12 +44,22 @@ def stage_vehicles(positions: DataFrame, polls: DataFrame, zone: str = LOCAL_ZON
         "label",
         "model",
         "status",
-        "timestamp",
+        localize("polled_at", zone).alias("timestamp"),
         parse_yyyymmdd("service_date").alias("service_date"),
         _load_time().alias("created_at"),
     )
 
 
+def stage_vehicles(positions: DataFrame, polls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One typed row per listed vehicle of every poll that has a vehicle list.
+
+    A truncated poll keeps the rows that were read from it.  The poll side is
+    one row per landed file, projected to (poll_id, polled_at) before the join.
+    """
+    poll_times = polls.where(F.col("payload") != PAYLOAD_WITHOUT_LIST).select("poll_id", "polled_at")
+    return stage_vehicle_rows(positions.join(poll_times, "poll_id", "inner"), zone)
+
+
 def stage_weather(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per weather file: reading fields flattened, rain defaulting to 0."""
     first = F.get(F.col("data.weather"), 0)

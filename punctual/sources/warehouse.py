@@ -207,9 +207,16 @@ class Warehouse:
         report the uncovered and weatherless counts.  ``service_dates``
         restricts the observations to some service dates.
         """
+        return self._facts_of(self.staged_vehicles(), service_dates)
+
+    def compute_facts_from(self, staged: DataFrame, service_dates: DataFrame | None = None) -> DataFrame:
+        """Arrival facts from the given staged observations (optionally some service dates)."""
+        return self._facts_of(staged, service_dates)[0]
+
+    def _facts_of(self, staged: DataFrame, service_dates: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
         registry = self.registry()
         days = schedule.feed_days(registry)
-        clean = arrivals.clean_observations(self.staged_vehicles())
+        clean = arrivals.clean_observations(staged)
         if service_dates is not None:
             clean = clean.join(F.broadcast(service_dates.select("service_date").distinct()), "service_date", "left_semi")
         assigned = arrivals.assign_feed(clean, days)
@@ -268,6 +275,18 @@ class Warehouse:
         self.stage_to_warehouse()
         return self.facts().select(*FACT_OUTPUT)
 
+    def refresh_feed(self, feed_version: str) -> DataFrame:
+        """Recompute and merge the facts of the service dates a registered feed's window covers.
+
+        Used after registering a new feed: only observations whose service date
+        lies in that feed's window can change, so only those dates are redone.
+        """
+        window = self.registry().where(F.col("feed_version") == feed_version)
+        dates = window.where(F.col("feed_start_date") <= F.col("feed_end_date")).select(
+            F.explode(F.sequence("feed_start_date", "feed_end_date")).alias("service_date")
+        )
+        return self.refresh_dates(dates)
+
     def refresh_dates(self, service_dates: DataFrame) -> DataFrame:
         """Recompute facts for some service dates only and merge them."""
         facts, _, _ = self.compute_facts(service_dates)
