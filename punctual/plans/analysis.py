@@ -75,11 +75,13 @@ def describe_columns(mart: DataFrame) -> DataFrame:
     for c in cols:
         v = _as_double(c, mart)
         std = F.lit(None).cast("double") if c in DESCRIBE_TIMES else F.stddev_samp(v)
+        # Epoch microseconds exceed double precision when summed; average them exactly.
+        mean = F.avg(v.cast("decimal(38,0)")).cast("double") if c in DESCRIBE_TIMES else F.avg(v)
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.count(v).alias("count"),
-                F.avg(v).alias("mean"),
+                mean.alias("mean"),
                 std.alias("std"),
                 F.min(v).alias("min"),
                 F.percentile(v, F.lit(0.25)).alias("q25"),

@@ -30,15 +30,23 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _round_sig(v: float, digits: int) -> float:
+    """Round to ``digits`` decimals, but never beyond 12 significant digits."""
+    if v == 0 or math.isinf(v):
+        return v + 0.0
+    magnitude = int(math.floor(math.log10(abs(v))))
+    return round(v, min(digits, 11 - magnitude)) + 0.0
+
+
 def _norm(v, digits: int):
     if v is None:
         return (0, "")
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (1, round(v, digits) + 0.0)
+        return (1, _round_sig(v, digits))
     if isinstance(v, Decimal):
-        return (1, round(float(v), digits) + 0.0)
+        return (1, _round_sig(float(v), digits))
     if isinstance(v, bool):
         return (1, int(v))
     if isinstance(v, int):
