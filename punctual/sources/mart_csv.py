@@ -24,9 +24,17 @@ _CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
+# When reading, an unquoted empty field is NULL and a quoted one the empty string.  The
+# parser already yields NULL for unquoted empty fields; a null marker that no text can
+# equal keeps it from turning the empty string into NULL as well.
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0001"}
+
+
 def export_mart(mart: DataFrame, path: str) -> None:
     """Write every mart row once, all columns, as CSV files with a header."""
     mart.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
@@ -34,7 +42,7 @@ def export_mart(mart: DataFrame, path: str) -> None:
 
 def read_mart_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export with the mart's schema."""
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
 
 
 # Types of the 23 analysis columns when read back from CSV.
@@ -55,5 +63,5 @@ def scan_mart_csv(spark: SparkSession, path: str, header_columns: list[str]) ->
     dates become timestamps and integers stay integers.
     """
     text = StructType([StructField(c, StringType()) for c in header_columns])
-    raw = spark.read.options(**_CSV_OPTIONS).schema(text).csv(path)
+    raw = spark.read.options(**_READ_OPTIONS).schema(text).csv(path)
     return raw.select(*[F.col(c).try_cast(ANALYSIS_TYPES[c]).alias(c) for c in ANALYSIS_COLUMNS])
