@@ -110,17 +110,20 @@ GTFS_CLOCK = r"^([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 def gtfs_clock_seconds(raw: Column | str) -> Column:
     """Seconds past service-day midnight of a GTFS clock string; NULL when blank or malformed."""
     s = _col(raw)
-    ok = s.rlike(GTFS_CLOCK)
-    h = F.regexp_extract(s, GTFS_CLOCK, 1).cast("int")
-    m = F.regexp_extract(s, GTFS_CLOCK, 2).cast("int")
-    sec = F.regexp_extract(s, GTFS_CLOCK, 3).cast("int")
-    return F.when(ok, h * 3600 + m * 60 + sec)
+    parts = F.split(s, ":")
+    h, m, sec = (F.get(parts, i).cast("int") for i in range(3))
+    return F.when(s.rlike(GTFS_CLOCK), h * 3600 + m * 60 + sec)
 
 
 def scheduled_instant(service_date: Column | str, clock: Column | str) -> Column:
     """Service-date midnight plus a GTFS clock; hours of 24 and more roll into later days."""
+    return instant_after_midnight(service_date, gtfs_clock_seconds(clock))
+
+
+def instant_after_midnight(service_date: Column | str, seconds: Column | str) -> Column:
+    """Service-date midnight plus a number of seconds."""
     midnight = _col(service_date).cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", gtfs_clock_seconds(clock), midnight)
+    return F.timestamp_add("SECOND", _col(seconds), midnight)
 
 
 def delay_seconds(actual: Column | str, scheduled: Column | str) -> Column:

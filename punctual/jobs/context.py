@@ -17,6 +17,7 @@ from punctual.plans import arrivals, dimensions, mart, schedule
 from punctual.session import configure
 from punctual.sources import staging
 from punctual.sources.tables import RawTables
+from punctual.storage import ensure_checkpoint_dir
 
 # Years of the time dimension the warehouse keeps by default.
 TIME_YEARS = (2025, 2026)
@@ -49,7 +50,12 @@ class TransitData:
 
     @cached_property
     def registry(self) -> DataFrame:
-        return schedule.register_feeds(schedule.empty_registry(self.spark), self.manifests, self.loaded_at)
+        # One row per feed, read by several branches of every plan: written once to the
+        # shared checkpoint folder so each branch scans it instead of re-deriving it.
+        ensure_checkpoint_dir(self.spark)
+        return schedule.register_feeds(
+            schedule.empty_registry(self.spark), self.manifests, self.loaded_at
+        ).checkpoint()
 
     @cached_property
     def directories(self) -> DataFrame:
@@ -119,8 +125,11 @@ class TransitData:
 
     @cached_property
     def mart(self) -> DataFrame:
+        # The time dimension is generated from the year range, so its columns are
+        # computed from each fact's minute instead of joining the generated table.
         return mart.analytics_mart(
-            self.facts, self.dim_time, self.dim_weather, self.dim_route, self.dim_stop, self.dim_vehicle
+            self.facts, None, self.dim_weather, self.dim_route, self.dim_stop, self.dim_vehicle,
+            time_years=self.time_years,
         )
 
 

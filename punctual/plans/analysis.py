@@ -225,21 +225,35 @@ def events_by_route_type(mart: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(mart: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
-    """Pearson correlation for every ordered pair over pairwise-complete rows, in one aggregation.
+    """Pearson correlation for every ordered pair over pairwise-complete rows.
 
-    ``regr_sxy / sqrt(regr_sxx * regr_syy)`` uses exactly the rows where both
-    columns are present, and a zero variance yields NULL instead of an error.
+    Each row is unpivoted into one (pair, x, y) entry per unordered pair,
+    and a single grouped aggregation (partial before the shuffle, one group
+    per pair) computes ``regr_sxy / sqrt(regr_sxx * regr_syy)`` on exactly the
+    rows where both columns are present; zero variance yields NULL instead of
+    an error.  The symmetric half is mirrored afterwards.
     """
-    aggs = []
-    for a in columns:
-        for b in columns:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
-            n = F.regr_count(y, x)
-            corr = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")).alias(f"{a}__{b}"))
-    wide = mart.agg(*aggs)
-    return wide.select(F.explode(F.array(*[F.col(f"{a}__{b}") for a in columns for b in columns])).alias("x")).select("x.*")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ])).alias("e")
+    stacked = mart.select(entries).select("e.*")
+    x, y = F.col("x"), F.col("y")
+    per_pair = stacked.groupBy("col_a", "col_b").agg(
+        F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+    )
+    corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    half = per_pair.select("col_a", "col_b", corr.alias("corr"))
+    mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
+    )
+    # Pairs with no rows at all still appear, with NULL.
+    grid = mart.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "col_a string, col_b string")
+    return F.broadcast(grid).join(half.unionByName(mirrored), ["col_a", "col_b"], "left")
 
 
 def most_delayed_routes(mart: DataFrame, k: int = 10) -> DataFrame:

@@ -8,8 +8,8 @@ arrivals whose hour has no weather.
 
 ``arrival_facts`` runs the whole chain as one plan.  Its stop pairing is an
 equi-join on (feed, trip, grid cell): every scheduled stop is copied into the
-3 x 3 grid cells around it, so an observation meets only stops its bounding
-box can reach instead of every stop of its trip.  The step-by-step functions
+2 x 2 grid cells its bounding box can overlap, so an observation meets only
+stops its bounding box can reach instead of every stop of its trip.  The step-by-step functions
 (``schedule_candidates`` and so on) expose the intermediate tables.
 """
 
@@ -23,6 +23,7 @@ from punctual.functions.timestamps import (
     delay_seconds,
     floor_minute,
     gtfs_clock_seconds,
+    instant_after_midnight,
     round_hour_half_even,
     scheduled_instant,
 )
@@ -96,13 +97,15 @@ def feed_coverage_report(clean: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def stop_points(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """Scheduled stops of every trip with the stop's coordinates from the same feed."""
+    """Scheduled stops with a valid clock, their seconds past midnight (``clock_s``) and the
+    stop's coordinates from the same feed."""
     located = stops.select(
         "feed_id", "stop_id", "stop_lat", "stop_lon"
     ).dropDuplicates(["feed_id", "stop_id"])
-    return stop_times.select(
-        "feed_id", "trip_id", "stop_id", "stop_sequence", "arrival_time"
-    ).join(located, ["feed_id", "stop_id"], "inner")
+    timed = stop_times.select(
+        "feed_id", "trip_id", "stop_id", "stop_sequence", gtfs_clock_seconds("arrival_time").alias("clock_s")
+    ).where(F.col("clock_s").isNotNull())
+    return timed.join(located, ["feed_id", "stop_id"], "inner")
 
 
 def schedule_candidates(assigned: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
@@ -183,20 +186,25 @@ def weatherless_arrivals(closest: DataFrame, dim_weather: DataFrame) -> DataFram
 def _grid_pairs(assigned: DataFrame, points: DataFrame) -> DataFrame:
     """Observation/stop pairs whose bounding boxes can meet, via a grid equi-join.
 
-    Cells are 1% wider than the box so floating-point rounding can never put
-    a pair inside the box more than one cell apart; every pair inside the box
-    therefore shares a key, and the residual box test removes the rest.
+    Cells are a little over twice the box size.  A point within the box of a
+    stop then lies in the stop's cell or in the neighbour on the side of the
+    cell half the stop is in, so each stop is copied into 2 x 2 cells and
+    every pair inside the box shares exactly one key; the residual box test
+    removes the rest.  The 1% margin keeps floating-point rounding at the
+    half-cell line from ever excluding a pair.
     """
-    wlat, wlon = BOX_DLAT * 1.01, BOX_DLON * 1.01
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    wlat, wlon = 2 * BOX_DLAT * 1.01, 2 * BOX_DLON * 1.01
+
+    def neighbours(value, width):
+        cell = grid_cell(value, width)
+        upper_half = (value / F.lit(width) - cell) >= 0.5
+        other = F.when(upper_half, cell + 1).otherwise(cell - 1)
+        return F.array(cell, other)
+
     spread = (
-        points.withColumn("_di", F.explode(offsets))
-        .withColumn("_dj", F.explode(offsets))
-        .select(
-            "feed_id", "trip_id", "stop_id", "arrival_time", "stop_lat", "stop_lon",
-            (grid_cell(F.col("stop_lat"), wlat) + F.col("_di")).alias("cell_lat"),
-            (grid_cell(F.col("stop_lon"), wlon) + F.col("_dj")).alias("cell_lon"),
-        )
+        points.withColumn("cell_lat", F.explode(neighbours(F.col("stop_lat"), wlat)))
+        .withColumn("cell_lon", F.explode(neighbours(F.col("stop_lon"), wlon)))
+        .select("feed_id", "trip_id", "stop_id", "clock_s", "stop_lat", "stop_lon", "cell_lat", "cell_lon")
     )
     located = assigned.withColumn("cell_lat", grid_cell(F.col("lat"), wlat)).withColumn(
         "cell_lon", grid_cell(F.col("lon"), wlon)
@@ -216,12 +224,9 @@ def arrival_facts(
     Blank clocks are removed before pairing; the nearest observation is chosen
     before the weather filter, so a weatherless nearest row removes the event.
     """
-    timed_points = stop_points(
-        stop_times.where(gtfs_clock_seconds("arrival_time").isNotNull()), stops
-    )
-    pairs = _grid_pairs(assigned, timed_points)
+    pairs = _grid_pairs(assigned, stop_points(stop_times, stops))
     near = _with_distance(pairs, radius_m)
-    timed = near.withColumn("scheduled_time", scheduled_instant("service_date", "arrival_time")).withColumn(
+    timed = near.withColumn("scheduled_time", instant_after_midnight("service_date", "clock_s")).withColumn(
         "delay_seconds", delay_seconds("timestamp", "scheduled_time")
     )
     best = closest_per_arrival(

@@ -10,30 +10,49 @@ from punctual.operators.keys import hashed_key
 from punctual.schemas import MART_COLUMNS
 
 
+def calendar_of_minute(facts: DataFrame, time_years: tuple[int, int]) -> DataFrame:
+    """The time dimension's columns computed from ``time_minute``, for facts inside the years.
+
+    Equal to an inner join with ``dimensions.dim_time`` for those years, whose
+    rows are a pure function of the minute.
+    """
+    t = F.col("time_minute")
+    inside = F.year(t).between(time_years[0], time_years[1])
+    return facts.where(inside).withColumns({
+        "date_iso": F.to_date(t), "year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t),
+        "hour": F.hour(t), "minute": F.minute(t), "weekday": F.weekday(t), "is_weekend": F.weekday(t) >= 5,
+    })
+
+
 def analytics_mart(
     facts: DataFrame,
-    dim_time: DataFrame,
+    dim_time: DataFrame | None,
     dim_weather: DataFrame,
     dim_route: DataFrame,
     dim_stop: DataFrame,
     dim_vehicle: DataFrame,
-    time_rows: int | None = None,
+    time_years: tuple[int, int] = (2025, 2026),
 ) -> DataFrame:
     """Star join of facts with time, weather and route (inner) and stop and vehicle (left).
 
-    Calendar columns describe the observation minute.  The time, weather and
-    route dimensions are bounded by the calendar range, the hours with
-    weather and the schedule, so they are broadcast; stop and vehicle
-    dimensions are left to adaptive execution.
+    Calendar columns describe the observation minute.  With ``dim_time``
+    None the time dimension is the generated one for ``time_years`` and its
+    columns are computed per fact; a stored time table is joined.  Weather
+    hours and routes are bounded by the calendar and the schedule, so they
+    are broadcast; stop and vehicle dimensions are left to adaptive
+    execution, which broadcasts them after measuring them.
     """
     if "id" in facts.columns:
         keyed = facts.withColumnRenamed("id", "event_id")
     else:
         keyed = facts.withColumn("event_id", hashed_key("trip_id", "stop_id", "scheduled_time"))
-    time = F.broadcast(dim_time.select(
-        F.col("timestamp").alias("time_minute"), "date_iso", "year", "month", "day", "hour", "minute",
-        "weekday", "is_weekend",
-    ))
+    if dim_time is None:
+        timed = calendar_of_minute(keyed, time_years)
+    else:
+        timed = keyed.join(F.broadcast(dim_time.select(
+            F.col("timestamp").alias("time_minute"), "date_iso", "year", "month", "day", "hour", "minute",
+            "weekday", "is_weekend",
+        )), "time_minute", "inner")
     weather = F.broadcast(dim_weather.select(
         F.col("timestamp").alias("weather_hour"), "temp", "rain", "wind_speed", "condition", "cloudiness",
         "humidity",
@@ -47,8 +66,7 @@ def analytics_mart(
         F.col("model").alias("vehicle_model"), F.col("label").alias("vehicle_label"), "license_plate",
     )
     joined = (
-        keyed.join(time, "time_minute", "inner")
-        .join(weather, "weather_hour", "inner")
+        timed.join(weather, "weather_hour", "inner")
         .join(routes, "route_id", "inner")
         .join(stops, "stop_id", "left")
         .join(vehicles, "vehicle_id", "left")

@@ -62,11 +62,11 @@ def register_feeds(registry: DataFrame, manifests: DataFrame, loaded_at: dt.date
         F.max_by(F.struct("feed_start_date", "feed_end_date", "loaded_at"), "feed_dir").alias("latest"),
     )
     known = registry.select(F.col("feed_version"), F.col("id").alias("known_id"))
-    next_base = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("base"))
-    merged = per_version.join(known, "feed_version", "left").crossJoin(F.broadcast(next_base))
+    base = registry.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    merged = per_version.join(known, "feed_version", "left")
     new_rank = F.row_number().over(Window.partitionBy(F.col("known_id").isNull()).orderBy("first_dir"))
     updates = merged.select(
-        F.coalesce(F.col("known_id"), (F.col("base") + new_rank).cast("int")).cast("int").alias("id"),
+        F.coalesce(F.col("known_id"), (base + new_rank).cast("int")).cast("int").alias("id"),
         "feed_version",
         F.col("latest.feed_start_date").alias("feed_start_date"),
         F.col("latest.feed_end_date").alias("feed_end_date"),

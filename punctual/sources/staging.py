@@ -25,12 +25,14 @@ def _load_time() -> Column:
 
 
 def stage_vehicle_rows(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Type one row per listed vehicle that carries its poll's raw time string ``polled_at``.
+    """Type one row per listed vehicle that carries its poll's raw time string ``polled_at``
+    (or its already localized ``timestamp``).
 
     Ids, plates, labels, models, status and speed are copied exactly; bearing is
     rounded half to even; the timestamp is the poll time as local wall clock;
     ``service_date`` is kept only when it is an eight-character real date.
     """
+    ts = F.col("timestamp") if "timestamp" in rows.columns else localize("polled_at", zone)
     return rows.select(
         "poll_id",
         "vehicle_id",
@@ -44,7 +46,7 @@ def stage_vehicle_rows(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         "label",
         "model",
         "status",
-        localize("polled_at", zone).alias("timestamp"),
+        ts.alias("timestamp"),
         parse_yyyymmdd("service_date").alias("service_date"),
         _load_time().alias("created_at"),
     )
@@ -53,10 +55,13 @@ def stage_vehicle_rows(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def stage_vehicles(positions: DataFrame, polls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One typed row per listed vehicle of every poll that has a vehicle list.
 
-    A truncated poll keeps the rows that were read from it.  The poll side is
-    one row per landed file, projected to (poll_id, polled_at) before the join.
+    A truncated poll keeps the rows that were read from it.  The poll time is
+    localized on the poll side (one row per landed file) before the join, not
+    once per listed vehicle.
     """
-    poll_times = polls.where(F.col("payload") != PAYLOAD_WITHOUT_LIST).select("poll_id", "polled_at")
+    poll_times = polls.where(F.col("payload") != PAYLOAD_WITHOUT_LIST).select(
+        "poll_id", localize("polled_at", zone).alias("timestamp")
+    )
     return stage_vehicle_rows(positions.join(poll_times, "poll_id", "inner"), zone)
 
 
