@@ -22,14 +22,14 @@ class ModelRun:
         ensure_checkpoint_dir(spark)
         self.data = TransitData(spark, root)
         self.length = length
-        self.kept = features.keep_top_routes(self.data.mart, top)
+        # The kept mart rows feed the vocabularies, the split, the scaling statistics and
+        # the sequences, so they are written once to the shared checkpoint folder instead
+        # of recomputing the mart for each.
+        self.kept = features.keep_top_routes(self.data.mart, top).checkpoint()
         rows = self.kept.where(F.col("delay_seconds").isNotNull())
-        self.route_types = features.vocabulary(rows, "route_type")
-        self.categories = features.vocabulary(rows, "weather_category")
+        self.route_types, self.categories = features.vocabularies(rows, ["route_type", "weather_category"])
         self.width = len(features.feature_names(self.route_types, self.categories))
-        # Feature rows feed the split, the scaling statistics and the sequences, so they are
-        # written once to the shared checkpoint folder instead of recomputing the mart each time.
-        self.features = features.delay_features(self.kept, self.route_types, self.categories).checkpoint()
+        self.features = features.delay_features(self.kept, self.route_types, self.categories)
         self._scaled = None
         self._sequences = None
         self._fitted = None

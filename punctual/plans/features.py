@@ -40,6 +40,12 @@ def vocabulary(df: DataFrame, col: str) -> list[str]:
     return [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()]
 
 
+def vocabularies(df: DataFrame, cols: list[str]) -> list[list[str]]:
+    """``vocabulary`` for several columns in one aggregation pass."""
+    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
+    return [list(row[c]) for c in cols]
+
+
 def feature_names(route_types: list[str], categories: list[str]) -> list[str]:
     names = [f"{c}_{fn}" for c, _ in CYCLES for fn in ("sin", "cos")]
     names += WEATHER_FEATURES + ["is_weekend", "rush", "rain_x_rush"]

@@ -18,7 +18,6 @@ from punctual.plans.arrivals_sql import (
     STAGED_WEATHER_CTE,
     local_time_sql,
     with_ctes,
-    yyyymmdd_sql,
 )
 
 LOCALIZE_TIMESTAMPS_SQL = f"SELECT poll_id, polled_at, {local_time_sql('polled_at')} AS local_time FROM vehicle_polls"

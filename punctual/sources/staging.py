@@ -86,10 +86,11 @@ def stage_weather(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def write_partitioned_by_date(df: DataFrame, path: str, ts_col: str = "timestamp") -> None:
     """Replace the table at ``path`` with ``df``, partitioned by the date of ``ts_col``.
 
-    Rows are clustered by date before the write so each task writes few files.
+    Rows are clustered by date with a rebalance hint, so each task writes few
+    files while adaptive execution splits a date that holds an outsized share.
     """
     dated = df.withColumn("obs_date", F.to_date(ts_col))
-    (dated.repartition("obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(path))
+    (dated.hint("rebalance", "obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(path))
 
 
 def append_partitioned_by_date(df: DataFrame, path: str, ts_col: str = "timestamp") -> None:

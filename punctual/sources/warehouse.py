@@ -63,7 +63,7 @@ def _feed_table_schema(table: str) -> StructType:
 
 def write_feed_partitions(staged: DataFrame, path: str) -> None:
     """Write staged schedule rows partitioned by feed id, replacing the feeds present."""
-    (staged.repartition("feed_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.hint("rebalance", "feed_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_id").parquet(path))
 
 
@@ -236,7 +236,7 @@ class Warehouse:
         template = self.spark.createDataFrame([], FACT_SCHEMA)
         merged = upsert_facts(current.select(*template.columns), new_facts.select(*FACT_COLUMNS))
         frozen = merged.withColumn("event_date", dated).checkpoint(eager=True)
-        (frozen.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (frozen.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(self.path("fact_vehicle_event")))
         return self.facts().select(*FACT_OUTPUT)
 

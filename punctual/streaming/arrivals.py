@@ -1,7 +1,8 @@
 """Keep the fact table current while vehicle snapshots land.
 
-Each micro-batch of newly landed vehicle rows is staged under its batch id
-(rewriting that batch's folder, so a replayed batch never doubles rows), the
+Each micro-batch of newly landed vehicle rows is staged by service day and
+batch id (a replayed batch rewrites its own partitions, so rows never
+double), the
 vehicle dimension takes the batch's newest attributes, and the facts of every
 service date the batch touches are recomputed from all staged observations
 and merged on the natural key.  A late or closer observation therefore
@@ -16,9 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from punctual.plans import arrivals, dimensions
+from punctual.plans import dimensions
 from punctual.schemas import STAGED_VEHICLES
 from punctual.sources.staging import stage_vehicle_rows
 from punctual.sources.warehouse import Warehouse
@@ -35,24 +36,34 @@ class ArrivalStream:
     def batches(self) -> str:
         return self.warehouse.path("stg_vehicles_batches")
 
-    def staged(self) -> DataFrame:
-        """Every staged batch so far."""
+    def staged(self, days: list) -> DataFrame:
+        """Staged rows of some service days, from every batch so far (partition-pruned)."""
         spark = self.warehouse.spark
-        full = StructType(list(STAGED_VEHICLES.fields) + [StructField("batch_id", LongType())])
+        full = StructType(list(STAGED_VEHICLES.fields) + [
+            StructField("service_day", DateType()), StructField("batch_id", LongType())])
         try:
-            return spark.read.schema(full).parquet(self.batches).drop("batch_id")
+            stored = spark.read.schema(full).parquet(self.batches)
         except AnalysisException:
             return spark.createDataFrame([], STAGED_VEHICLES)
+        return stored.where(F.col("service_day").isin(*days)).drop("service_day", "batch_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        staged = stage_vehicle_rows(batch)
-        # Idempotent: a replayed batch rewrites its own folder.
-        staged.write.mode("overwrite").parquet(f"{self.batches}/batch_id={int(batch_id)}")
-        mine = self.warehouse.spark.read.schema(STAGED_VEHICLES).parquet(f"{self.batches}/batch_id={int(batch_id)}")
-        self.warehouse.upsert_vehicles(dimensions.dim_vehicle(mine))
-        touched = arrivals.clean_observations(mine).select("service_date").where(F.col("service_date").isNotNull()).distinct()
-        everything = self.staged()
-        facts = self.warehouse.compute_facts_from(everything, touched)
+        day = F.coalesce(F.col("service_date"), F.to_date("timestamp"))
+        staged = stage_vehicle_rows(batch).withColumn("service_day", day).withColumn("batch_id", F.lit(int(batch_id)))
+        # Idempotent: a replayed batch rewrites exactly its own (service day, batch) partitions.
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("service_day", "batch_id").parquet(self.batches))
+        spark = self.warehouse.spark
+        full = StructType(list(STAGED_VEHICLES.fields) + [
+            StructField("service_day", DateType()), StructField("batch_id", LongType())])
+        mine = spark.read.schema(full).parquet(self.batches).where(F.col("batch_id") == int(batch_id))
+        self.warehouse.upsert_vehicles(dimensions.dim_vehicle(mine.drop("service_day", "batch_id")))
+        # The days one batch touches are bounded by the calendar span of its polls.
+        days = [r[0] for r in mine.select("service_day").where(F.col("service_day").isNotNull()).distinct().collect()]
+        if not days:
+            return
+        touched = spark.createDataFrame([(d,) for d in days], "service_date date")
+        facts = self.warehouse.compute_facts_from(self.staged(days), touched)
         self.warehouse.merge_facts(facts)
 
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from punctual.plans import arrivals, dimensions, mart, schedule
 
