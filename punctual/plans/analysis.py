@@ -65,18 +65,35 @@ def _as_double(c: str, mart: DataFrame) -> Column:
     return F.col(c).cast("double")
 
 
+# Columns whose distinct values grow with the data; their quartiles are computed
+# without gathering every distinct value into one buffer.
+UNBOUNDED_DOMAIN = ["scheduled_time", "actual_time"]
+
+
 def describe_columns(mart: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per numeric or time column.
 
-    All statistics of all columns are computed in one aggregation.
+    The needed columns are materialised once (as doubles).  All statistics
+    except the quartiles of the unbounded time columns come from a single
+    aggregation; ``percentile`` is exact and fine for the small domains of the
+    other columns, while the two time columns use ``exact_quantiles``.
     """
-    aggs = []
+    from punctual.operators.quantiles import exact_quantiles
+
+    ensure_checkpoint_dir(mart.sparkSession)
     cols = DESCRIBE_NUMERIC + DESCRIBE_TIMES
+    values = mart.select(*[_as_double(c, mart).alias(c) for c in cols]).checkpoint()
+    aggs = []
     for c in cols:
-        v = _as_double(c, mart)
+        v = F.col(c)
         std = F.lit(None).cast("double") if c in DESCRIBE_TIMES else F.stddev_samp(v)
         # Epoch microseconds exceed double precision when summed; average them exactly.
         mean = F.avg(v.cast("decimal(38,0)")).cast("double") if c in DESCRIBE_TIMES else F.avg(v)
+        if c in UNBOUNDED_DOMAIN:
+            q = exact_quantiles(values, c, [0.25, 0.5, 0.75])
+            quartiles = [F.lit(q[p]).cast("double") for p in (0.25, 0.5, 0.75)]
+        else:
+            quartiles = [F.percentile(v, F.lit(p)) for p in (0.25, 0.5, 0.75)]
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -84,13 +101,13 @@ def describe_columns(mart: DataFrame) -> DataFrame:
                 mean.alias("mean"),
                 std.alias("std"),
                 F.min(v).alias("min"),
-                F.percentile(v, F.lit(0.25)).alias("q25"),
-                F.percentile(v, F.lit(0.5)).alias("q50"),
-                F.percentile(v, F.lit(0.75)).alias("q75"),
+                quartiles[0].alias("q25"),
+                quartiles[1].alias("q50"),
+                quartiles[2].alias("q75"),
                 F.max(v).alias("max"),
             ).alias(c)
         )
-    wide = mart.agg(*aggs)
+    wide = values.agg(*aggs)
     return wide.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("x")).select("x.*")
 
 

@@ -138,3 +138,15 @@ def test_box_filter_is_cheaper_than_haversine_never_loses_matches(spark):
     cols = [F.col(c) for c in "abcd"]
     lost = df.where((haversine_m(*cols) < 50) & ~in_box(*cols)).count()
     assert lost == 0
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
+    from punctual.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(9)
+    values = list(rng.integers(0, 10**12, 3000)) + [5 * 10**11] * 1500
+    df = spark.createDataFrame([(int(v),) for v in values] + [(None,)], "t long")
+    got = exact_quantiles(df, "t", [0.25, 0.5, 0.75], partitions=7)
+    want = np.percentile(np.array(values, dtype=np.float64), [25, 50, 75])
+    assert [got[p] for p in (0.25, 0.5, 0.75)] == list(want)
+    assert exact_quantiles(df.where("t is null"), "t", [0.5]) == {0.5: None}
