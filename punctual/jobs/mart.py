@@ -116,3 +116,8 @@ def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_report(audit.constraint_violations(
         data.registry, data.dim_route, data.dim_stop, data.dim_vehicle, data.dim_weather, data.dim_time, data.facts,
     ))
+
+
+def stop_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Where lateness builds up: delay statistics per stop and hour of day."""
+    return analysis.stop_delay_profile(TransitData(spark, root).mart)

@@ -320,3 +320,25 @@ def approx_distinct_vehicles(staged_vehicles: DataFrame, rsd: float = 0.02) -> D
         F.count(F.lit(1)).alias("observations"),
         F.approx_count_distinct("vehicle_id", rsd).alias("vehicles"),
     )
+
+
+# Delay above which an arrival counts as late in the stop profile, in seconds.
+LATE_AFTER_SECONDS = 180
+
+
+def stop_delay_profile(mart: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per stop and hour of day: events with a delay, mean and exact median delay, late share.
+
+    Shows where lateness builds up.  One grouped aggregation; the exact
+    median's buffer is per group and holds that group's distinct integer
+    delays.
+    """
+    d = F.col("delay_seconds")
+    rows = mart.where(F.col("stop_id").isNotNull() & F.col("hour").isNotNull() & d.isNotNull())
+    return rows.groupBy("stop_id", "hour").agg(
+        F.max("stop_name").alias("stop_name"),
+        F.count(F.lit(1)).alias("events"),
+        F.avg(d).alias("mean_delay"),
+        F.median(d).cast("double").alias("median_delay"),
+        (F.count_if(d > late_after) / F.count(F.lit(1))).alias("late_share"),
+    ).select("stop_id", "stop_name", "hour", "events", "mean_delay", "median_delay", "late_share")

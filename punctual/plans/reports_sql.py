@@ -291,3 +291,9 @@ SELECT path, dt, gap_seconds, temp, pressure, humidity, wind_speed, wind_deg, cl
          row_number() OVER (PARTITION BY s.path ORDER BY abs(r.dt - s.instant), r.dt) AS pick
   FROM snaps s JOIN readings r ON abs(r.dt - s.instant) <= 3600 WHERE s.instant IS NOT NULL
 ) WHERE pick = 1"""
+
+STOP_DELAY_PROFILE_SQL = MART + """
+SELECT stop_id, max(stop_name) AS stop_name, hour, count(*) AS events, avg(delay_seconds) AS mean_delay,
+       median(delay_seconds::DOUBLE) AS median_delay, count(*) FILTER (WHERE delay_seconds > 180) / count(*) AS late_share
+FROM mart WHERE stop_id IS NOT NULL AND hour IS NOT NULL AND delay_seconds IS NOT NULL
+GROUP BY stop_id, hour"""
