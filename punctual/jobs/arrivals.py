@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from punctual.jobs.context import TransitData
 from punctual.plans import arrivals
@@ -69,28 +68,12 @@ def arrival_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrival_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Rows surviving each stage from raw observations to facts.
+    """Rows surviving each stage from raw observations to facts (ten stage counts)."""
+    from punctual.storage import ensure_checkpoint_dir
 
-    Every stage count is computed in a single aggregation pass over its
-    stage, and the stages are unioned into one small table.
-    """
+    ensure_checkpoint_dir(spark)
     data = TransitData(spark, root)
-    weatherless = arrivals.weatherless_arrivals(data.closest, data.dim_weather)
-    stages = [
-        ("observations", data.staged_vehicles.agg(F.count(F.lit(1)))),
-        ("cleaned", data.clean.agg(F.count(F.lit(1)))),
-        ("uncovered", arrivals.uncovered_observations(data.clean, data.feed_days).agg(F.sum("observations"))),
-        ("covered", data.assigned.agg(F.count(F.lit(1)))),
-        ("candidates", data.candidates.agg(F.count(F.lit(1)))),
-        ("within_radius", data.nearby.agg(F.count(F.lit(1)))),
-        ("blank_times", arrivals.blank_schedule_times(data.nearby).agg(F.count(F.lit(1)))),
-        ("arrivals", data.closest.agg(F.count(F.lit(1)))),
-        ("weatherless", weatherless.agg(F.sum("arrivals"))),
-        ("facts", data.facts.agg(F.count(F.lit(1)))),
-    ]
-    parts = [df.select(F.lit(name).alias("stage"), F.coalesce(F.col(df.columns[0]), F.lit(0)).cast("bigint").alias("rows"))
-             for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return arrivals.arrival_funnel(
+        data.clean, data.staged_vehicles, data.feed_days, data.staged_schedule("stop_times"),
+        data.staged_schedule("stops"), data.dim_weather,
+    )

@@ -17,7 +17,7 @@ from punctual.plans import arrivals, dimensions, mart, schedule
 from punctual.session import configure
 from punctual.sources import staging
 from punctual.sources.tables import RawTables
-from punctual.storage import ensure_checkpoint_dir
+from punctual.storage import materialize
 
 # Years of the time dimension the warehouse keeps by default.
 TIME_YEARS = (2025, 2026)
@@ -51,11 +51,9 @@ class TransitData:
     @cached_property
     def registry(self) -> DataFrame:
         # One row per feed, read by several branches of every plan: written once to the
-        # shared checkpoint folder so each branch scans it instead of re-deriving it.
-        ensure_checkpoint_dir(self.spark)
-        return schedule.register_feeds(
-            schedule.empty_registry(self.spark), self.manifests, self.loaded_at
-        ).checkpoint()
+        # shared folder so each branch scans it instead of re-deriving it.
+        built = schedule.register_feeds(schedule.empty_registry(self.spark), self.manifests, self.loaded_at)
+        return materialize(built, "feed_registry")
 
     @cached_property
     def directories(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from punctual.jobs.context import TransitData
 from punctual.plans import features, model
-from punctual.storage import ensure_checkpoint_dir
+from punctual.storage import ensure_checkpoint_dir, materialize
 
 # Sequence length and number of routes the model uses.
 SEQUENCE_LENGTH = 12
@@ -25,7 +25,7 @@ class ModelRun:
         # The kept mart rows feed the vocabularies, the split, the scaling statistics and
         # the sequences, so they are written once to the shared checkpoint folder instead
         # of recomputing the mart for each.
-        self.kept = features.keep_top_routes(self.data.mart, top).checkpoint()
+        self.kept = materialize(features.keep_top_routes(self.data.mart, top), "kept_mart")
         rows = self.kept.where(F.col("delay_seconds").isNotNull())
         self.route_types, self.categories = features.vocabularies(rows, ["route_type", "weather_category"])
         self.width = len(features.feature_names(self.route_types, self.categories))
@@ -39,13 +39,13 @@ class ModelRun:
 
     def scaled(self) -> DataFrame:
         if self._scaled is None:
-            self._scaled = features.standardize(self.split(), self.width).checkpoint()
+            self._scaled = materialize(features.standardize(self.split(), self.width), "scaled")
         return self._scaled
 
     def sequences(self) -> DataFrame:
         if self._sequences is None:
             # Written once to the shared checkpoint folder: training reads it several times.
-            self._sequences = features.build_sequences(self.scaled(), self.length).checkpoint()
+            self._sequences = materialize(features.build_sequences(self.scaled(), self.length), "sequences")
         return self._sequences
 
     def fitted(self) -> model.FittedModel:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.storage import ensure_checkpoint_dir
+from punctual.storage import ensure_checkpoint_dir, materialize
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float], partitions: int | None = None) -> dict[float, float | None]:
@@ -28,7 +28,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], partitions: int
         F.count(F.lit(1)).alias("c")
     )
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, "v").withColumn("pid", F.spark_partition_id()).checkpoint()
+    ranged = materialize(counts.repartitionByRange(n_parts, "v").withColumn("pid", F.spark_partition_id()), "quantile_ranks")
     within = ranged.withColumn(
         "cum", F.sum("c").over(Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
     )

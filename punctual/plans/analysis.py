@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.labels import PARTS_OF_DAY, WEEKDAY_LABELS, weekday_label
 from punctual.schemas import ANALYSIS_COLUMNS
-from punctual.storage import ensure_checkpoint_dir
+from punctual.storage import ensure_checkpoint_dir, materialize
 
 # Delays are clipped to this many seconds either way for histograms and targets.
 CLIP_SECONDS = 1800
@@ -82,7 +82,7 @@ def describe_columns(mart: DataFrame) -> DataFrame:
 
     ensure_checkpoint_dir(mart.sparkSession)
     cols = DESCRIBE_NUMERIC + DESCRIBE_TIMES
-    values = mart.select(*[_as_double(c, mart).alias(c) for c in cols]).checkpoint()
+    values = materialize(mart.select(*[_as_double(c, mart).alias(c) for c in cols]), "describe")
     aggs = []
     for c in cols:
         v = F.col(c)
@@ -134,7 +134,7 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int) -> Da
     """
     ensure_checkpoint_dir(spark)
     v = F.col(col)
-    present = values.select(v.cast("double").alias("v")).where(F.col("v").isNotNull()).checkpoint()
+    present = materialize(values.select(v.cast("double").alias("v")).where(F.col("v").isNotNull()), "histogram")
     lo0 = present.select(F.min("v")).scalar()
     hi0 = present.select(F.max("v")).scalar()
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
@@ -170,7 +170,7 @@ def delay_box_stats(spark: SparkSession, mart: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     d = F.col("delay_seconds")
-    present = mart.select(d).where(d.isNotNull()).checkpoint()
+    present = materialize(mart.select(d).where(d.isNotNull()), "box_stats")
     q1 = present.select(F.percentile(d, F.lit(0.25))).scalar()
     med = present.select(F.percentile(d, F.lit(0.5))).scalar()
     q3 = present.select(F.percentile(d, F.lit(0.75))).scalar()

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctual.storage import materialize
 from punctual.functions.geo import BOX_DLAT, BOX_DLON, grid_cell, haversine_m, in_box
 from punctual.functions.timestamps import (
     delay_seconds,
@@ -96,15 +97,23 @@ def feed_coverage_report(clean: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def stop_points(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """Scheduled stops with a valid clock, their seconds past midnight (``clock_s``) and the
-    stop's coordinates from the same feed."""
-    located = stops.select(
-        "feed_id", "stop_id", "stop_lat", "stop_lon"
-    ).dropDuplicates(["feed_id", "stop_id"])
+def stop_points(stop_times: DataFrame, stops: DataFrame, timed_only: bool = True,
+                dedupe: bool = True) -> DataFrame:
+    """Scheduled stops, their seconds past midnight (``clock_s``, NULL when the clock is
+    blank or malformed) and the stop's coordinates from the same feed.
+
+    By default only stops with a valid clock are kept and repeated stop rows
+    count once; ``timed_only=False, dedupe=False`` keeps every candidate, as
+    the candidate counts need.
+    """
+    located = stops.select("feed_id", "stop_id", "stop_lat", "stop_lon")
+    if dedupe:
+        located = located.dropDuplicates(["feed_id", "stop_id"])
     timed = stop_times.select(
         "feed_id", "trip_id", "stop_id", "stop_sequence", gtfs_clock_seconds("arrival_time").alias("clock_s")
-    ).where(F.col("clock_s").isNotNull())
+    )
+    if timed_only:
+        timed = timed.where(F.col("clock_s").isNotNull())
     return timed.join(located, ["feed_id", "stop_id"], "inner")
 
 
@@ -212,6 +221,63 @@ def _grid_pairs(assigned: DataFrame, points: DataFrame) -> DataFrame:
     return located.join(spread, ["feed_id", "trip_id", "cell_lat", "cell_lon"], "inner")
 
 
+def candidate_count(assigned: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """The number of ``schedule_candidates`` rows without building them.
+
+    Observations and scheduled stops are counted per (feed, trip) and the
+    products summed, so the count costs two aggregations instead of the
+    trip-size fan-out.
+    """
+    obs = assigned.groupBy("feed_id", "trip_id").agg(F.count(F.lit(1)).alias("n_obs"))
+    stop_rows = stops.groupBy("feed_id", "stop_id").agg(F.count(F.lit(1)).alias("n_stop"))
+    per_trip = stop_times.select("feed_id", "trip_id", "stop_id").join(stop_rows, ["feed_id", "stop_id"]).groupBy(
+        "feed_id", "trip_id"
+    ).agg(F.sum("n_stop").alias("n_points"))
+    return obs.join(per_trip, ["feed_id", "trip_id"]).agg(
+        F.coalesce(F.sum(F.col("n_obs") * F.col("n_points")), F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
+def arrival_funnel(clean_all: DataFrame, staged: DataFrame, days: DataFrame, stop_times: DataFrame,
+                   stops: DataFrame, dim_weather: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
+    """Rows surviving each stage from staged observations to facts, in four passes.
+
+    The cleaned observations tagged with their feed are written once to the
+    checkpoint folder; cleaned, uncovered and covered come from one
+    aggregation over them, candidates from per-trip counts, and the pairs
+    within the radius (all clocks), also written once, give the rest.
+    """
+    governing = F.broadcast(days.select("service_date", "feed_id"))
+    # Read by three of the passes, so parsed and tagged once.
+    tagged = materialize(clean_all.join(governing, "service_date", "left"), "funnel_tagged")
+    coverage = tagged.agg(
+        F.count(F.lit(1)).alias("cleaned"),
+        F.count_if(F.col("feed_id").isNull()).alias("uncovered"),
+        F.count_if(F.col("feed_id").isNotNull()).alias("covered"),
+    ).first()
+    assigned = tagged.where(F.col("feed_id").isNotNull())
+    candidates = candidate_count(assigned, stop_times, stops).first()["rows"]
+    points = stop_points(stop_times, stops, timed_only=False, dedupe=False)
+    near = materialize(_with_distance(_grid_pairs(assigned, points), radius_m), "funnel_near")
+    radius = near.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("clock_s").isNull()).alias("blank")).first()
+    timed = near.where(F.col("clock_s").isNotNull()).withColumn(
+        "scheduled_time", instant_after_midnight("service_date", "clock_s")
+    ).withColumn("delay_seconds", delay_seconds("timestamp", "scheduled_time"))
+    best = closest_per_arrival(timed, ["distance_m", "timestamp", "vehicle_id"])
+    hours = F.broadcast(dim_weather.select(F.col("timestamp").alias("weather_hour"), F.lit(True).alias("has_weather")))
+    weathered = best.withColumn("weather_hour", round_hour_half_even("timestamp")).join(hours, "weather_hour", "left")
+    tail = weathered.agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count_if(F.col("has_weather").isNull()).alias("weatherless")
+    ).first()
+    counts = [
+        ("observations", staged.count()), ("cleaned", coverage["cleaned"]), ("uncovered", coverage["uncovered"]),
+        ("covered", coverage["covered"]), ("candidates", candidates), ("within_radius", radius["n"]),
+        ("blank_times", radius["blank"]), ("arrivals", tail["arrivals"]), ("weatherless", tail["weatherless"]),
+        ("facts", tail["arrivals"] - tail["weatherless"]),
+    ]
+    return clean_all.sparkSession.createDataFrame(counts, "stage string, rows bigint")
+
+
 def arrival_facts(
     assigned: DataFrame,
     stop_times: DataFrame,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.plans.analysis import histogram
+from punctual.storage import materialize
 
 KEY = ["trip_id", "stop_id", "scheduled_time"]
 
@@ -128,7 +129,8 @@ def residual_report(spark: SparkSession, predictions: DataFrame, bins: int = 60)
     res = predictions.select(
         (F.col("label").cast("double") - F.col("prediction")).alias("residual"),
         F.col("label").cast("double").alias("y"), F.col("prediction").alias("p"),
-    ).checkpoint()
+    )
+    res = materialize(res, "residuals")
     hist = histogram(spark, res, "residual", bins)
     mean = res.select(F.avg("residual")).scalar()
     std = res.select(F.stddev_pop("residual")).scalar()

@@ -34,7 +34,7 @@ from punctual.operators.upsert import insert_missing, upsert, upsert_facts, upse
 from punctual.plans import arrivals, dimensions, schedule
 from punctual.schemas import FACT_COLUMNS, RAW_TABLES, SCHEDULE_TABLES, STAGED_VEHICLES, STAGED_WEATHER
 from punctual.sources import staging
-from punctual.storage import ensure_checkpoint_dir
+from punctual.storage import ensure_checkpoint_dir, materialize
 
 REGISTRY_SCHEMA = "id int, feed_version string, feed_start_date date, feed_end_date date, loaded_at timestamp_ntz"
 DIM_WEATHER_SCHEMA = (
@@ -100,7 +100,7 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a whole table with ``df`` (lineage cut first) and return it as stored."""
-        frozen = df.checkpoint(eager=True)
+        frozen = materialize(df, f"next_{name}")
         frozen.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
@@ -235,7 +235,7 @@ class Warehouse:
         current = self.facts().withColumn("event_date", dated).join(touched, "event_date", "left_semi").drop("event_date")
         template = self.spark.createDataFrame([], FACT_SCHEMA)
         merged = upsert_facts(current.select(*template.columns), new_facts.select(*FACT_COLUMNS))
-        frozen = merged.withColumn("event_date", dated).checkpoint(eager=True)
+        frozen = materialize(merged.withColumn("event_date", dated), "next_facts")
         (frozen.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(self.path("fact_vehicle_event")))
         return self.facts().select(*FACT_OUTPUT)

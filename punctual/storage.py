@@ -36,3 +36,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/punctual/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a fresh folder of the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but the plan runs once and
+    the copy is columnar, so later passes scan only the columns they read.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
