@@ -43,6 +43,11 @@ def weather_document_stream(spark: SparkSession, landing: str, max_files: int |
     return reader.json(landing)
 
 
+def read_weather_documents(spark: SparkSession, landing: str) -> DataFrame:
+    """Batch read of landed weather documents (the same files the stream reads)."""
+    return spark.read.schema(_doc_schema(WEATHER_DOC)).json(landing).drop("date")
+
+
 def _to_staging(staged: DataFrame, staging: str, checkpoint: str) -> StreamingQuery:
     dated = staged.withColumn("obs_date", F.to_date("timestamp"))
     return (
