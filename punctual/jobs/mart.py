@@ -121,3 +121,8 @@ def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
 def stop_delay_profile(spark: SparkSession, root: str) -> DataFrame:
     """Where lateness builds up: delay statistics per stop and hour of day."""
     return analysis.stop_delay_profile(TransitData(spark, root).mart)
+
+
+def headway_regularity(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly vehicles of a route reach a stop compared with the timetable."""
+    return analysis.headway_regularity(TransitData(spark, root).mart)

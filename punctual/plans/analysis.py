@@ -342,3 +342,27 @@ def stop_delay_profile(mart: DataFrame, late_after: int = LATE_AFTER_SECONDS) ->
         F.median(d).cast("double").alias("median_delay"),
         (F.count_if(d > late_after) / F.count(F.lit(1))).alias("late_share"),
     ).select("stop_id", "stop_name", "hour", "events", "mean_delay", "median_delay", "late_share")
+
+
+def headway_regularity(mart: DataFrame) -> DataFrame:
+    """Observed against scheduled gaps between consecutive arrivals of a route at a stop.
+
+    Arrivals are ordered by scheduled time (then trip) within (route, stop,
+    scheduled day), so each window partition is one stop's day on one route.
+    Per route, stop and scheduled hour: pairs of consecutive arrivals, mean
+    scheduled gap, mean observed gap and mean absolute difference, in seconds.
+    """
+    day = F.to_date("scheduled_time")
+    w = Window.partitionBy("route_id", "stop_id", day).orderBy("scheduled_time", "trip_id")
+    rows = mart.where(F.col("route_id").isNotNull() & F.col("stop_id").isNotNull() & F.col("actual_time").isNotNull())
+    gaps = rows.select(
+        "route_id", "stop_id", F.hour("scheduled_time").alias("hour"),
+        F.timestamp_diff("SECOND", F.lag("scheduled_time").over(w), F.col("scheduled_time")).alias("scheduled_gap"),
+        (F.timestamp_diff("MICROSECOND", F.lag("actual_time").over(w), F.col("actual_time")) / 1e6).alias("observed_gap"),
+    ).where(F.col("scheduled_gap").isNotNull())
+    return gaps.groupBy("route_id", "stop_id", "hour").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("scheduled_gap").alias("mean_scheduled_gap"),
+        F.avg("observed_gap").alias("mean_observed_gap"),
+        F.avg(F.abs(F.col("observed_gap") - F.col("scheduled_gap"))).alias("mean_abs_deviation"),
+    )

@@ -297,3 +297,15 @@ SELECT stop_id, max(stop_name) AS stop_name, hour, count(*) AS events, avg(delay
        median(delay_seconds::DOUBLE) AS median_delay, count(*) FILTER (WHERE delay_seconds > 180) / count(*) AS late_share
 FROM mart WHERE stop_id IS NOT NULL AND hour IS NOT NULL AND delay_seconds IS NOT NULL
 GROUP BY stop_id, hour"""
+
+HEADWAY_REGULARITY_SQL = MART + """
+, g AS (
+  SELECT route_id, stop_id, CAST(hour(scheduled_time) AS INTEGER) AS hour,
+         date_diff('second', lag(scheduled_time) OVER w, scheduled_time) AS scheduled_gap,
+         date_diff('microsecond', lag(actual_time) OVER w, actual_time) / 1e6 AS observed_gap
+  FROM mart WHERE route_id IS NOT NULL AND stop_id IS NOT NULL AND actual_time IS NOT NULL
+  WINDOW w AS (PARTITION BY route_id, stop_id, CAST(scheduled_time AS DATE) ORDER BY scheduled_time, trip_id)
+)
+SELECT route_id, stop_id, hour, count(*) AS pairs, avg(scheduled_gap) AS mean_scheduled_gap,
+       avg(observed_gap) AS mean_observed_gap, avg(abs(observed_gap - scheduled_gap)) AS mean_abs_deviation
+FROM g WHERE scheduled_gap IS NOT NULL GROUP BY route_id, stop_id, hour"""
