@@ -33,17 +33,17 @@ def _schedule(spark):
 
 def _observations(spark):
     rows = [
-        (1, "BKK_V1", "BKK_T1", D(2025, 3, 3, 8, 0, 30), dt.date(2025, 3, 3), 47.5003),
-        (2, "BKK_V1", "BKK_T1", D(2025, 3, 3, 8, 1, 10), dt.date(2025, 3, 3), 47.5001),
-        (3, "BKK_V1", "BKK_T1", D(2025, 3, 3, 8, 10, 0), dt.date(2025, 3, 3), 47.51045),
-        (4, "BKK_V2", "BKK_T2", D(2025, 3, 4, 0, 30, 0), dt.date(2025, 3, 3), 47.5002),
-        (5, "BKK_V1", "BKK_T1", D(2025, 3, 12, 8, 1, 0), None, 47.50044),
-        (6, "BKK_V1", "BKK_T1", D(2025, 4, 2, 8, 0, 0), dt.date(2025, 4, 2), 47.5),
-        (7, "BKK_V1", "BKK_T1", D(2025, 3, 3, 8, 5, 0), dt.date(2025, 3, 3), 0.0),
-        (8, "BKK_V1", "BKK_T1", D(2025, 3, 5, 8, 0, 0), dt.date(2025, 3, 5), 47.5),
+        (1, "OP_V1", "OP_T1", D(2025, 3, 3, 8, 0, 30), dt.date(2025, 3, 3), 47.5003),
+        (2, "OP_V1", "OP_T1", D(2025, 3, 3, 8, 1, 10), dt.date(2025, 3, 3), 47.5001),
+        (3, "OP_V1", "OP_T1", D(2025, 3, 3, 8, 10, 0), dt.date(2025, 3, 3), 47.51045),
+        (4, "OP_V2", "OP_T2", D(2025, 3, 4, 0, 30, 0), dt.date(2025, 3, 3), 47.5002),
+        (5, "OP_V1", "OP_T1", D(2025, 3, 12, 8, 1, 0), None, 47.50044),
+        (6, "OP_V1", "OP_T1", D(2025, 4, 2, 8, 0, 0), dt.date(2025, 4, 2), 47.5),
+        (7, "OP_V1", "OP_T1", D(2025, 3, 3, 8, 5, 0), dt.date(2025, 3, 3), 0.0),
+        (8, "OP_V1", "OP_T1", D(2025, 3, 5, 8, 0, 0), dt.date(2025, 3, 5), 47.5),
     ]
     return spark.createDataFrame(
-        [(p, v, t, "BKK_R1", lat, 19.05, "STOPPED_AT", ts, sd) for p, v, t, ts, sd, lat in rows],
+        [(p, v, t, "OP_R1", lat, 19.05, "STOPPED_AT", ts, sd) for p, v, t, ts, sd, lat in rows],
         "poll_id long, vehicle_id string, trip_id string, route_id string, lat double, lon double, "
         "status string, timestamp timestamp_ntz, service_date date",
     )
@@ -84,7 +84,7 @@ def test_golden_mart_labels(spark):
     routes = spark.createDataFrame([("R1", "1", "Bus")], "route_id string, short_name string, type string")
     stop_dim = spark.createDataFrame([("S1", "One", 47.5, 19.05, "Stop")],
                                      "stop_id string, name string, lat double, lon double, location_type string")
-    vehicles = spark.createDataFrame([("BKK_V1", "M", "1", "P")],
+    vehicles = spark.createDataFrame([("OP_V1", "M", "1", "P")],
                                      "vehicle_id string, model string, label string, license_plate string")
     m = mart.analytics_mart(facts, dimensions.dim_time(spark, 2025, 2025), _weather(spark), routes, stop_dim, vehicles)
     got = {r.trip_id + str(r.day): (r.part_of_day, r.weather_category, r.vehicle_model) for r in m.collect()}
