@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from punctual.plans.arrivals_sql import (
     ASSIGNED_CTE,
+    CLOCK_RE,
     CANDIDATES_CTE,
     CLEAN_CTE,
     FACTS_CTE,
@@ -309,3 +310,32 @@ HEADWAY_REGULARITY_SQL = MART + """
 SELECT route_id, stop_id, hour, count(*) AS pairs, avg(scheduled_gap) AS mean_scheduled_gap,
        avg(observed_gap) AS mean_observed_gap, avg(abs(observed_gap - scheduled_gap)) AS mean_abs_deviation
 FROM g WHERE scheduled_gap IS NOT NULL GROUP BY route_id, stop_id, hour"""
+
+FEED_CHANGE_IMPACT_SQL = with_ctes(REGISTRY_CTE) + f"""
+, pairs AS (
+  SELECT lag(feed_id) OVER (ORDER BY prec) AS from_id, lag(feed_version) OVER (ORDER BY prec) AS from_version,
+         feed_id AS to_id, feed_version AS to_version FROM registry
+),
+timed AS (
+  SELECT r.feed_id, st.trip_id, st.stop_id,
+         row_number() OVER (PARTITION BY r.feed_id, st.trip_id, st.stop_id ORDER BY st.stop_sequence, st.arrival_time) AS occurrence,
+         CASE WHEN regexp_matches(st.arrival_time, '{CLOCK_RE}')
+              THEN CAST(split_part(st.arrival_time, ':', 1) AS BIGINT) * 3600
+                   + CAST(split_part(st.arrival_time, ':', 2) AS BIGINT) * 60
+                   + CAST(split_part(st.arrival_time, ':', 3) AS BIGINT) END AS clock_s
+  FROM gtfs_stop_times st JOIN registry r ON st.feed_dir = r.feed_dir
+),
+routes AS (
+  SELECT DISTINCT ON (r.feed_id, t.trip_id) r.feed_id, t.trip_id, t.route_id
+  FROM gtfs_trips t JOIN registry r ON t.feed_dir = r.feed_dir
+)
+SELECT p.from_version, p.to_version, ro.route_id, count(*) AS matched_stops,
+       count(*) FILTER (WHERE n.clock_s <> o.clock_s) AS shifted_stops,
+       avg((n.clock_s - o.clock_s)::DOUBLE) AS mean_shift_seconds, max(abs(n.clock_s - o.clock_s)) AS max_abs_shift_seconds
+FROM pairs p
+JOIN timed n ON n.feed_id = p.to_id AND n.clock_s IS NOT NULL
+JOIN timed o ON o.feed_id = p.from_id AND o.trip_id = n.trip_id AND o.stop_id = n.stop_id
+            AND o.occurrence = n.occurrence AND o.clock_s IS NOT NULL
+JOIN routes ro ON ro.feed_id = p.to_id AND ro.trip_id = n.trip_id
+WHERE p.from_id IS NOT NULL
+GROUP BY p.from_version, p.to_version, ro.route_id"""

@@ -170,3 +170,42 @@ def feed_days(registry: DataFrame) -> DataFrame:
 def feed_day_bound(registry_rows: int, max_window_days: int = 3660) -> int:
     """Upper bound on ``feed_days`` rows for a registry of ``registry_rows`` feeds."""
     return registry_rows * max_window_days
+
+
+def feed_change_impact(registry: DataFrame, stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Scheduled-time shifts between consecutive feeds, per route of the newer feed.
+
+    Feeds are ordered by precedence (``loaded_at``, then id); each feed is
+    compared with the one before it.  A scheduled stop is matched across the
+    two feeds by trip, stop and its occurrence within the trip (sequence
+    numbers differ between feeds); only stops with a valid clock in both
+    count.  Output per (from_version, to_version, route_id): matched stops,
+    shifted stops, mean and largest absolute shift in seconds.
+    """
+    from punctual.functions.timestamps import gtfs_clock_seconds
+
+    # One row per registered feed: the ordering window is tiny.
+    order = Window.orderBy("loaded_at", "id")
+    pairs = registry.select(
+        F.lag("id").over(order).alias("from_id"), F.lag("feed_version").over(order).alias("from_version"),
+        F.col("id").alias("to_id"), F.col("feed_version").alias("to_version"),
+    ).where(F.col("from_id").isNotNull())
+    occurrence = Window.partitionBy("feed_id", "trip_id", "stop_id").orderBy("stop_sequence", "arrival_time")
+    timed = stop_times.select(
+        "feed_id", "trip_id", "stop_id", F.row_number().over(occurrence).alias("occurrence"),
+        gtfs_clock_seconds("arrival_time").alias("clock_s"),
+    ).where(F.col("clock_s").isNotNull())
+    old = timed.select(F.col("feed_id").alias("from_id"), "trip_id", "stop_id", "occurrence",
+                       F.col("clock_s").alias("old_s"))
+    new = timed.join(F.broadcast(pairs), timed["feed_id"] == pairs["to_id"]).select(
+        "from_id", "from_version", "to_id", "to_version", "trip_id", "stop_id", "occurrence", F.col("clock_s").alias("new_s")
+    )
+    routes = trips.select(F.col("feed_id").alias("to_id"), "trip_id", "route_id").dropDuplicates(["to_id", "trip_id"])
+    matched = new.join(old, ["from_id", "trip_id", "stop_id", "occurrence"]).join(routes, ["to_id", "trip_id"])
+    shift = F.col("new_s") - F.col("old_s")
+    return matched.groupBy("from_version", "to_version", "route_id").agg(
+        F.count(F.lit(1)).alias("matched_stops"),
+        F.count_if(shift != 0).alias("shifted_stops"),
+        F.avg(shift.cast("double")).alias("mean_shift_seconds"),
+        F.max(F.abs(shift)).alias("max_abs_shift_seconds"),
+    )
