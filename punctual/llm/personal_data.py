@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.batches import map_batches
+from punctual.llm.batches import map_batches, prepare_workers
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -203,6 +203,7 @@ def mask(text: str | None, weights: np.ndarray) -> str | None:
 
 def mask_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``docs`` with personal data in ``text`` masked."""
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("string")
     def masked(texts):

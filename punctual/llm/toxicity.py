@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.batches import map_batches
+from punctual.llm.batches import map_batches, prepare_workers
 from punctual.llm.ngrams import buckets
 from punctual.llm.training import held_out, sample
 
@@ -134,6 +134,7 @@ def without_toxic(docs: DataFrame, model: PresenceModel, threshold: float = 0.5)
     """The rows of ``docs`` whose text scores below ``threshold``."""
     from pyspark.sql.types import BooleanType
 
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(BooleanType())
