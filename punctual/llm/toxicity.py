@@ -88,17 +88,19 @@ def fit(toxic: list[str], unlabelled: list[str], prior: float, seed: int = 3) ->
     weights = np.zeros(1 << BITS, np.float32)
     if not toxic or not unlabelled:
         return PresenceModel(weights, -30.0)
-    held = [np.unique(buckets(t, SIZES, BITS)).astype(np.int32) for t in toxic + unlabelled]
+    # Features are hashed twice, to count and to select, as those of all texts together would fill the memory.
     n = len(toxic)
-    counts = [np.bincount(np.concatenate(part), minlength=1 << BITS) for part in (held[:n], held[n:])]
+    counts = np.zeros((2, 1 << BITS), np.int32)
+    for i, text in enumerate(toxic + unlabelled):
+        counts[int(i >= n), np.unique(buckets(text, SIZES, BITS))] += 1
     value = contrast(*counts, n, len(unlabelled), prior)
     chosen = np.argsort(-value, kind="stable")[:FEATURES]
     chosen = chosen[(value[chosen] > 0) & (counts[0][chosen] >= 3)]
     place = np.full(1 << BITS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    rows = np.zeros((len(held), len(chosen)), np.float32)
-    for i, ids in enumerate(held):
-        at = place[ids]
+    rows = np.zeros((n + len(unlabelled), len(chosen)), np.float32)
+    for i, text in enumerate(toxic + unlabelled):
+        at = place[buckets(text, SIZES, BITS)]
         rows[i, at[at >= 0]] = 1
 
     inner, bias = descend(rows[:n], rows[n:], prior, seed)
