@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctual.jobs.context import TransitData
 from punctual.plans import arrivals
+from punctual.sources.warehouse import log_dropped
+from punctual.storage import materialize
 
 
 def clean_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +46,11 @@ def match_nearby_stops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_delays(spark: SparkSession, root: str) -> DataFrame:
-    """Nearby matches with scheduled instant and delay (blank clocks dropped)."""
-    return TransitData(spark, root).delays.select(
+    """Nearby matches with scheduled instant and delay; the blank clocks dropped are logged."""
+    data = TransitData(spark, root)
+    data.nearby = materialize(data.nearby, "nearby_stops")
+    log_dropped({"blank_times": arrivals.blank_schedule_times(data.nearby).count()})
+    return data.delays.select(
         "poll_id", "vehicle_id", "trip_id", "stop_id", "timestamp", "scheduled_time", "delay_seconds",
         "distance_m",
     )
@@ -63,8 +68,14 @@ def weatherless_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrival_facts(spark: SparkSession, root: str) -> DataFrame:
-    """One arrival event with its delay per trip, stop and scheduled time."""
-    return TransitData(spark, root).facts
+    """One arrival event with its delay per trip, stop and scheduled time.
+
+    The facts are stored, and the rows left out on the way are logged.
+    """
+    facts, dropped = TransitData(spark, root).counted_facts()
+    stored = materialize(facts, "arrival_facts")
+    log_dropped(dropped.counts())
+    return stored
 
 
 def arrival_funnel(spark: SparkSession, root: str) -> DataFrame:

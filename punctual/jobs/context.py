@@ -105,7 +105,9 @@ class TransitData:
 
     @cached_property
     def nearby(self) -> DataFrame:
-        return arrivals.match_nearby_stops(self.candidates)
+        return arrivals.nearby_stops(
+            self.assigned, self.staged_schedule("stop_times"), self.staged_schedule("stops")
+        )
 
     @cached_property
     def delays(self) -> DataFrame:
@@ -121,15 +123,18 @@ class TransitData:
             self.assigned, self.staged_schedule("stop_times"), self.staged_schedule("stops"), self.dim_weather
         )
 
+    def counted_facts(self) -> tuple[DataFrame, arrivals.DroppedRows]:
+        """The facts with counts of the rows left out, known once the facts have been computed."""
+        dropped = arrivals.DroppedRows()
+        assigned = arrivals.assign_feed(self.clean, self.feed_days, dropped)
+        facts = arrivals.arrival_facts(
+            assigned, self.staged_schedule("stop_times"), self.staged_schedule("stops"), self.dim_weather, dropped=dropped
+        )
+        return facts, dropped
+
     @cached_property
     def mart(self) -> DataFrame:
-        # The time dimension is generated from the year range, so its columns are
-        # computed from each fact's minute instead of joining the generated table.
+        # The time dimension is a function of the minute, so it is computed, not joined.
         return mart.analytics_mart(
             self.facts, None, self.dim_weather, self.dim_route, self.dim_stop, self.dim_vehicle,
-            time_years=self.time_years,
         )
-
-
-def count_of(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctual.jobs.context import TransitData
 from punctual.plans import analysis
+from punctual.storage import materialize
 
 
 def analytics_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +115,8 @@ def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
 
     data = TransitData(spark, root)
     return audit.audit_report(audit.constraint_violations(
-        data.registry, data.dim_route, data.dim_stop, data.dim_vehicle, data.dim_weather, data.dim_time, data.facts,
+        data.registry, data.dim_route, data.dim_stop, data.dim_vehicle, data.dim_weather, data.dim_time,
+        materialize(data.facts, "audited_facts"),
     ))
 
 

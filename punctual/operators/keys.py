@@ -23,15 +23,6 @@ def vehicle_key(df: DataFrame, natural: str = "vehicle_id") -> DataFrame:
     return df.withColumn("id", hashed_key(natural))
 
 
-def fact_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("id", hashed_key("trip_id", "stop_id", "scheduled_time"))
-
-
-def minute_key(ts: str | Column) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MINUTE", epoch(), c).cast("int")
-
-
 def hour_key(ts: str | Column) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_diff("HOUR", epoch(), c).cast("int")

@@ -70,11 +70,6 @@ def insert_missing(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> D
     return target.unionByName(fresh.select(*target.columns))
 
 
-def source_prefixed(col: str) -> Callable[[], Column]:
-    """A default that reads a source column inside ``upsert``'s joined frame."""
-    return lambda: F.col(f"s_{col}")
-
-
 def upsert_weather(dim: DataFrame, rows: DataFrame) -> DataFrame:
     """Hourly weather merge: a known hour takes only temp, rain and condition from the source."""
     return upsert(dim, rows, ["timestamp"], ["temp", "rain", "condition"])

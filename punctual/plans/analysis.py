@@ -128,9 +128,9 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int) -> Da
 
     The values are first reduced to one checkpointed column, so the extremes
     (scalar subqueries) and the bin counts read that column instead of
-    recomputing its source.  A value's bin is ``floor((v - lo) / width)``, the
-    maximum going to the last bin; if all values are equal the range is
-    value +- 0.5.
+    recomputing its source.  A value's bin is ``floor((v - lo) / width)``, moved
+    by one where rounding puts it across an edge as shown, the maximum going to
+    the last bin; if all values are equal the range is value +- 0.5.
     """
     ensure_checkpoint_dir(spark)
     v = F.col(col)
@@ -140,7 +140,9 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int) -> Da
     lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
     width = (hi - lo) / F.lit(float(bins))
-    idx = F.least(F.floor((F.col("v") - lo) / width), F.lit(bins - 1)).cast("int")
+    near = F.floor((F.col("v") - lo) / width)
+    exact = near - (F.col("v") < lo + near * width).cast("int") + (F.col("v") >= lo + (near + 1) * width).cast("int")
+    idx = F.least(exact, F.lit(bins - 1)).cast("int")
     counts = present.select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     edges = frame.select(

@@ -15,7 +15,7 @@ stops its bounding box can reach instead of every stop of its trip.  The step-by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from punctual.storage import materialize
@@ -64,14 +64,33 @@ def clean_observations(staged: DataFrame) -> DataFrame:
     )
 
 
-def assign_feed(clean: DataFrame, days: DataFrame) -> DataFrame:
+class DroppedRows:
+    """Counts of the rows that building arrival facts leaves out.
+
+    Pass one to ``assign_feed`` and ``arrival_facts``; Spark counts while it
+    computes the facts, so ``counts`` waits for that and costs no run of its own.
+    """
+
+    def __init__(self) -> None:
+        self.uncovered, self.blank_times, self.weatherless = Observation(), Observation(), Observation()
+
+    def counts(self) -> dict[str, int]:
+        """Observations no feed covers, matches without a scheduled time, and arrivals without weather."""
+        return {name: seen.get["rows"] for name, seen in vars(self).items()}
+
+
+def assign_feed(clean: DataFrame, days: DataFrame, dropped: DroppedRows | None = None) -> DataFrame:
     """Give each observation the governing feed of its service date; uncovered rows drop.
 
     ``days`` (see ``schedule.feed_days``) has at most one row per calendar day,
     so it is broadcast and the observations are never shuffled for this step.
     """
     governing = F.broadcast(days.select("service_date", "feed_id"))
-    return clean.join(governing, "service_date", "inner").select(*clean.columns, "feed_id")
+    if dropped is None:
+        return clean.join(governing, "service_date", "inner").select(*clean.columns, "feed_id")
+    tagged = clean.join(governing, "service_date", "left").observe(
+        dropped.uncovered, F.count_if(F.col("feed_id").isNull()).alias("rows"))
+    return tagged.where(F.col("feed_id").isNotNull()).select(*clean.columns, "feed_id")
 
 
 def uncovered_observations(clean: DataFrame, days: DataFrame) -> DataFrame:
@@ -117,15 +136,21 @@ def stop_points(stop_times: DataFrame, stops: DataFrame, timed_only: bool = True
     return timed.join(located, ["feed_id", "stop_id"], "inner")
 
 
+CANDIDATE_COLUMNS = [
+    "poll_id", "vehicle_id", "trip_id", "route_id", "timestamp", "service_date", "lat", "lon",
+    "feed_id", "stop_id", "stop_sequence", "arrival_time", "stop_lat", "stop_lon",
+]
+
+
+def scheduled_stops(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every timetable line with its stop's coordinates from the same feed, repeats included."""
+    return stop_times.select("feed_id", "trip_id", "stop_id", "stop_sequence", "arrival_time").join(
+        stops.select("feed_id", "stop_id", "stop_lat", "stop_lon"), ["feed_id", "stop_id"], "inner")
+
+
 def schedule_candidates(assigned: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Every scheduled stop of each observation's trip in its feed (all pairs, no distance test)."""
-    points = stop_times.select(
-        "feed_id", "trip_id", "stop_id", "stop_sequence", "arrival_time"
-    ).join(stops.select("feed_id", "stop_id", "stop_lat", "stop_lon"), ["feed_id", "stop_id"], "inner")
-    return assigned.join(points, ["feed_id", "trip_id"], "inner").select(
-        "poll_id", "vehicle_id", "trip_id", "route_id", "timestamp", "service_date", "lat", "lon",
-        "feed_id", "stop_id", "stop_sequence", "arrival_time", "stop_lat", "stop_lon",
-    )
+    return assigned.join(scheduled_stops(stop_times, stops), ["feed_id", "trip_id"], "inner").select(*CANDIDATE_COLUMNS)
 
 
 def _with_distance(pairs: DataFrame, radius_m: float) -> DataFrame:
@@ -139,6 +164,13 @@ def match_nearby_stops(candidates: DataFrame, radius_m: float = MATCH_RADIUS_M)
     return _with_distance(candidates, radius_m)
 
 
+def nearby_stops(assigned: DataFrame, stop_times: DataFrame, stops: DataFrame,
+                 radius_m: float = MATCH_RADIUS_M) -> DataFrame:
+    """The rows of ``match_nearby_stops`` over all candidates, found on a grid instead of in every pair."""
+    pairs = _grid_pairs(assigned, scheduled_stops(stop_times, stops)).select(*CANDIDATE_COLUMNS)
+    return _with_distance(pairs, radius_m)
+
+
 def with_schedule(matches: DataFrame) -> DataFrame:
     """Add ``scheduled_time`` and ``delay_seconds``; rows with a blank or malformed clock drop."""
     timed = matches.withColumn("scheduled_time", scheduled_instant("service_date", "arrival_time"))
@@ -213,7 +245,6 @@ def _grid_pairs(assigned: DataFrame, points: DataFrame) -> DataFrame:
     spread = (
         points.withColumn("cell_lat", F.explode(neighbours(F.col("stop_lat"), wlat)))
         .withColumn("cell_lon", F.explode(neighbours(F.col("stop_lon"), wlon)))
-        .select("feed_id", "trip_id", "stop_id", "clock_s", "stop_lat", "stop_lon", "cell_lat", "cell_lon")
     )
     located = assigned.withColumn("cell_lat", grid_cell(F.col("lat"), wlat)).withColumn(
         "cell_lon", grid_cell(F.col("lon"), wlon)
@@ -284,14 +315,19 @@ def arrival_facts(
     stops: DataFrame,
     dim_weather: DataFrame,
     radius_m: float = MATCH_RADIUS_M,
+    dropped: DroppedRows | None = None,
 ) -> DataFrame:
     """Arrival facts: one row per (trip, stop, scheduled time) with the nearest observation.
 
-    Blank clocks are removed before pairing; the nearest observation is chosen
-    before the weather filter, so a weatherless nearest row removes the event.
+    Blank clocks are removed before pairing, unless ``dropped`` is to count
+    them; the nearest observation is chosen before the weather filter, so a
+    weatherless nearest row removes the event.
     """
-    pairs = _grid_pairs(assigned, stop_points(stop_times, stops))
+    pairs = _grid_pairs(assigned, stop_points(stop_times, stops, timed_only=dropped is None))
     near = _with_distance(pairs, radius_m)
+    if dropped is not None:
+        near = near.observe(dropped.blank_times, F.count_if(F.col("clock_s").isNull()).alias("rows")).where(
+            F.col("clock_s").isNotNull())
     timed = near.withColumn("scheduled_time", instant_after_midnight("service_date", "clock_s")).withColumn(
         "delay_seconds", delay_seconds("timestamp", "scheduled_time")
     )
@@ -302,7 +338,11 @@ def arrival_facts(
     with_keys = best.withColumn("weather_hour", round_hour_half_even("timestamp")).withColumn(
         "time_minute", floor_minute("timestamp")
     )
-    kept = with_keys.join(hours, "weather_hour", "left_semi")
+    if dropped is None:
+        kept = with_keys.join(hours, "weather_hour", "left_semi")
+    else:
+        tagged = with_keys.join(hours.withColumn("has_weather", F.lit(True)), "weather_hour", "left")
+        kept = tagged.observe(dropped.weatherless, F.count_if(F.col("has_weather").isNull()).alias("rows")).where("has_weather")
     return kept.select(
         "trip_id", "stop_id", "scheduled_time", "route_id", "vehicle_id", "delay_seconds",
         F.col("timestamp").alias("actual_time"), "lat", "lon", "status", "time_minute", "weather_hour",

@@ -70,7 +70,12 @@ def dim_weather(staged_weather: DataFrame) -> DataFrame:
 
 
 def dim_vehicle(staged_vehicles: DataFrame) -> DataFrame:
-    """Latest model, label and plate per vehicle from uncleaned staging.
+    """Latest model, label and plate per vehicle from uncleaned staging."""
+    return latest_vehicle_rows(staged_vehicles).drop("seen")
+
+
+def latest_vehicle_rows(staged_vehicles: DataFrame) -> DataFrame:
+    """Latest model, label and plate per vehicle, and when that row was ``seen``.
 
     The latest row is the one with the greatest timestamp, except that a row
     with no timestamp ranks first; ties go to the larger poll id.
@@ -88,4 +93,5 @@ def dim_vehicle(staged_vehicles: DataFrame) -> DataFrame:
     return staged_vehicles.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(best).select(
         "vehicle_id", F.col("best.model").alias("model"), F.col("best.label").alias("label"),
         F.col("best.license_plate").alias("license_plate"),
+        F.struct("best._ts_null", "best.timestamp", "best.poll_id").alias("seen"),
     )

@@ -10,15 +10,14 @@ from punctual.operators.keys import hashed_key
 from punctual.schemas import MART_COLUMNS
 
 
-def calendar_of_minute(facts: DataFrame, time_years: tuple[int, int]) -> DataFrame:
-    """The time dimension's columns computed from ``time_minute``, for facts inside the years.
+def calendar_of_minute(facts: DataFrame) -> DataFrame:
+    """The time dimension's columns computed from ``time_minute``.
 
-    Equal to an inner join with ``dimensions.dim_time`` for those years, whose
-    rows are a pure function of the minute.
+    Equal to a join with ``dimensions.dim_time`` over every year of the facts,
+    as its rows are a pure function of the minute.
     """
     t = F.col("time_minute")
-    inside = F.year(t).between(time_years[0], time_years[1])
-    return facts.where(inside).withColumns({
+    return facts.withColumns({
         "date_iso": F.to_date(t), "year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t),
         "hour": F.hour(t), "minute": F.minute(t), "weekday": F.weekday(t), "is_weekend": F.weekday(t) >= 5,
     })
@@ -31,15 +30,13 @@ def analytics_mart(
     dim_route: DataFrame,
     dim_stop: DataFrame,
     dim_vehicle: DataFrame,
-    time_years: tuple[int, int] = (2025, 2026),
 ) -> DataFrame:
     """Star join of facts with time, weather and route (inner) and stop and vehicle (left).
 
     Calendar columns describe the observation minute.  With ``dim_time``
-    None the time dimension is the generated one for ``time_years`` and its
-    columns are computed per fact; a stored time table is joined.  Weather
-    hours and routes are bounded by the calendar and the schedule, so they
-    are broadcast; stop and vehicle dimensions are left to adaptive
+    None its columns are computed from each fact's minute, so no year is
+    missing; a stored time table is joined.  Weather hours are bounded by the
+    calendar, so they are broadcast; the other dimensions are left to adaptive
     execution, which broadcasts them after measuring them.
     """
     if "id" in facts.columns:
@@ -47,19 +44,19 @@ def analytics_mart(
     else:
         keyed = facts.withColumn("event_id", hashed_key("trip_id", "stop_id", "scheduled_time"))
     if dim_time is None:
-        timed = calendar_of_minute(keyed, time_years)
+        timed = calendar_of_minute(keyed)
     else:
-        timed = keyed.join(F.broadcast(dim_time.select(
+        timed = keyed.join(dim_time.select(
             F.col("timestamp").alias("time_minute"), "date_iso", "year", "month", "day", "hour", "minute",
             "weekday", "is_weekend",
-        )), "time_minute", "inner")
+        ), "time_minute", "inner")
     weather = F.broadcast(dim_weather.select(
         F.col("timestamp").alias("weather_hour"), "temp", "rain", "wind_speed", "condition", "cloudiness",
         "humidity",
     ))
-    routes = F.broadcast(dim_route.select(
+    routes = dim_route.select(
         "route_id", F.col("short_name").alias("route_name"), F.col("type").alias("route_type")
-    ))
+    )
     stops = dim_stop.select("stop_id", F.col("name").alias("stop_name"), F.col("location_type").alias("stop_type"))
     vehicles = dim_vehicle.select(
         F.col("vehicle_id"), F.col("vehicle_id").alias("vehicle_natural_id"),

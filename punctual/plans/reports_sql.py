@@ -323,7 +323,8 @@ timed AS (
               THEN CAST(split_part(st.arrival_time, ':', 1) AS BIGINT) * 3600
                    + CAST(split_part(st.arrival_time, ':', 2) AS BIGINT) * 60
                    + CAST(split_part(st.arrival_time, ':', 3) AS BIGINT) END AS clock_s
-  FROM gtfs_stop_times st JOIN registry r ON st.feed_dir = r.feed_dir
+  FROM (SELECT DISTINCT feed_dir, trip_id, stop_id, stop_sequence, arrival_time FROM gtfs_stop_times) st
+  JOIN registry r ON st.feed_dir = r.feed_dir
 ),
 routes AS (
   SELECT DISTINCT ON (r.feed_id, t.trip_id) r.feed_id, t.trip_id, t.route_id

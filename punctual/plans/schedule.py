@@ -21,7 +21,7 @@ REGISTRY_COLUMNS = ["id", "feed_version", "feed_start_date", "feed_end_date", "l
 
 def scan_feed_manifests(feeds: DataFrame) -> DataFrame:
     """One row per manifest: trimmed version (directory name when blank) and parsed window."""
-    version = F.trim(F.col("feed_version"))
+    version = F.trim(F.col("feed_version"), F.lit(" \t\n\r\f\v"))
     return feeds.select(
         "feed_dir",
         F.when(version.isNull() | (version == ""), F.col("feed_dir")).otherwise(version).alias("feed_version"),
@@ -167,11 +167,6 @@ def feed_days(registry: DataFrame) -> DataFrame:
     )
 
 
-def feed_day_bound(registry_rows: int, max_window_days: int = 3660) -> int:
-    """Upper bound on ``feed_days`` rows for a registry of ``registry_rows`` feeds."""
-    return registry_rows * max_window_days
-
-
 def feed_change_impact(registry: DataFrame, stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """Scheduled-time shifts between consecutive feeds, per route of the newer feed.
 
@@ -191,7 +186,9 @@ def feed_change_impact(registry: DataFrame, stop_times: DataFrame, trips: DataFr
         F.col("id").alias("to_id"), F.col("feed_version").alias("to_version"),
     ).where(F.col("from_id").isNotNull())
     occurrence = Window.partitionBy("feed_id", "trip_id", "stop_id").orderBy("stop_sequence", "arrival_time")
-    timed = stop_times.select(
+    # A line that the timetable repeats is one visit, not two.
+    lines = stop_times.select("feed_id", "trip_id", "stop_id", "stop_sequence", "arrival_time").distinct()
+    timed = lines.select(
         "feed_id", "trip_id", "stop_id", F.row_number().over(occurrence).alias("occurrence"),
         gtfs_clock_seconds("arrival_time").alias("clock_s"),
     ).where(F.col("clock_s").isNotNull())

@@ -31,7 +31,9 @@ def feed_files(spark: SparkSession, root: str, stem: str) -> list[tuple[str, str
 
 
 def _read_one(spark: SparkSession, path: str, feed_dir: str, schema: StructType) -> DataFrame:
-    raw = spark.read.options(**_CSV).csv(path)
+    # Stop times hold no free text, so their large files can be split at line ends.
+    multi_line = "stop_sequence" not in schema.fieldNames()
+    raw = spark.read.options(**_CSV).option("multiLine", multi_line).csv(path)
     names = [c.strip().lstrip("﻿").strip() for c in raw.columns]
     raw = raw.toDF(*names)
     cols = []

@@ -93,12 +93,6 @@ def write_partitioned_by_date(df: DataFrame, path: str, ts_col: str = "timestamp
     (dated.hint("rebalance", "obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(path))
 
 
-def append_partitioned_by_date(df: DataFrame, path: str, ts_col: str = "timestamp") -> None:
-    """Append ``df`` to the table at ``path``, partitioned by the date of ``ts_col``."""
-    dated = df.withColumn("obs_date", F.to_date(ts_col))
-    dated.write.mode("append").partitionBy("obs_date").parquet(path)
-
-
 def read_staged(spark, path: str, schema) -> DataFrame:
     """Read a staging table written by this module, without its partition column."""
     full = StructType(list(schema.fields) + [StructField("obs_date", DateType(), True)])

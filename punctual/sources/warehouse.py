@@ -18,6 +18,7 @@ a rewrite of several partitions is not atomic.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,13 @@ from pyspark.errors import AnalysisException
 from punctual.operators.keys import hashed_key, hour_key
 from punctual.operators.upsert import insert_missing, upsert, upsert_facts, upsert_weather
 from punctual.plans import arrivals, dimensions, schedule
+from punctual.plans.mart import analytics_mart
 from punctual.schemas import FACT_COLUMNS, RAW_TABLES, SCHEDULE_TABLES, STAGED_VEHICLES, STAGED_WEATHER
 from punctual.sources import staging
 from punctual.storage import ensure_checkpoint_dir, materialize
 
+log = logging.getLogger(__name__)
+
 REGISTRY_SCHEMA = "id int, feed_version string, feed_start_date date, feed_end_date date, loaded_at timestamp_ntz"
 DIM_WEATHER_SCHEMA = (
     "id int, timestamp timestamp_ntz, temp double, rain double, wind_speed double, condition string, "
@@ -79,6 +83,13 @@ def read_feed_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return df.select("feed_id", *[c for c in schema.fieldNames() if c != "feed_id"])
 
 
+def log_dropped(counts: dict[str, int]) -> None:
+    """Warn of rows that building facts left out."""
+    for name, rows in counts.items():
+        if rows:
+            log.warning("%s: %d rows left out", name, rows)
+
+
 class Warehouse:
     """A warehouse rooted at one folder of the shared file system."""
 
@@ -164,9 +175,18 @@ class Warehouse:
 
     # --- staging ------------------------------------------------------------
     def raw_to_stage(self, data) -> DataFrame:
-        """Empty and reload both staging tables from the raw input; rows per table."""
-        staging.write_partitioned_by_date(data.staged_vehicles, self.path("stg_vehicles"))
-        staging.write_partitioned_by_date(data.staged_weather, self.path("stg_weather"))
+        """Empty and reload both staging tables from the raw input; rows per table.
+
+        Each load runs whether or not the other fails; what failed is raised at the end.
+        """
+        failed = []
+        for source, table in (("staged_vehicles", "stg_vehicles"), ("staged_weather", "stg_weather")):
+            try:
+                staging.write_partitioned_by_date(getattr(data, source), self.path(table))
+            except Exception as error:
+                failed.append(error)
+        if failed:
+            raise ExceptionGroup("staging failed", failed)
         v = self.staged_vehicles().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("vehicles").alias("table_name"), "rows")
         w = self.staged_weather().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("weather").alias("table_name"), "rows")
         return v.unionByName(w)
@@ -179,7 +199,16 @@ class Warehouse:
 
     # --- dimensions ---------------------------------------------------------
     def insert_missing_minutes(self) -> DataFrame:
-        minutes = dimensions.dim_time(self.spark, *self.time_years)
+        """Add the minutes of ``time_years`` and of every other year that staged vehicles were seen in."""
+        first, last = self.time_years
+        minutes = dimensions.dim_time(self.spark, first, last)
+        try:
+            seen = self.staged_vehicles().select(F.year("timestamp").alias("year")).where("year is not null").distinct()
+            others = [r.year for r in seen.collect() if not first <= r.year <= last]
+        except AnalysisException:
+            others = []  # nothing staged yet
+        for year in others:
+            minutes = minutes.union(dimensions.dim_time(self.spark, year, year))
         current = self.read("dim_time", DIM_TIME_SCHEMA)
         return self.replace("dim_time", insert_missing(current, minutes, ["timestamp"]))
 
@@ -187,6 +216,15 @@ class Warehouse:
         rows = hours.withColumn("id", hour_key("timestamp"))
         return self.replace("dim_weather", upsert_weather(self.read("dim_weather", DIM_WEATHER_SCHEMA), rows))
 
+    def upsert_newer_vehicles(self, staged: DataFrame) -> DataFrame:
+        """Upsert the vehicles of some staged rows, unless rows merged this way before were newer."""
+        latest = materialize(dimensions.latest_vehicle_rows(staged), "latest_vehicles")
+        seen = self.read("vehicle_last_seen", f"vehicle_id string, known {latest.schema['seen'].dataType.simpleString()}")
+        newer = latest.join(seen, "vehicle_id", "left").where(F.col("known").isNull() | (F.col("seen") >= F.col("known")))
+        newer = materialize(newer.drop("known"), "newer_vehicles")
+        self.replace("vehicle_last_seen", upsert(seen, newer.select("vehicle_id", F.col("seen").alias("known")), ["vehicle_id"]))
+        return self.upsert_vehicles(newer.drop("seen"))
+
     def upsert_vehicles(self, vehicles: DataFrame) -> DataFrame:
         merged = upsert(
             self.read("dim_vehicle", DIM_VEHICLE_SCHEMA), vehicles, ["vehicle_id"],
@@ -195,63 +233,62 @@ class Warehouse:
         return self.replace("dim_vehicle", merged)
 
     # --- facts --------------------------------------------------------------
-    def facts(self) -> DataFrame:
+    def facts(self, dates: list[dt.date] | None = None) -> DataFrame:
+        """Stored facts, optionally only those of some scheduled dates (other partitions stay unread)."""
         base = self.spark.createDataFrame([], FACT_SCHEMA).schema
-        schema = StructType(list(base.fields) + [StructField("event_date", DateType())])
-        return self.read("fact_vehicle_event", schema).drop("event_date")
+        stored = self.read("fact_vehicle_event", StructType([*base.fields, StructField("event_date", DateType())]))
+        return (stored if dates is None else stored.where(F.col("event_date").isin(dates))).drop("event_date")
 
-    def compute_facts(self, service_dates: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Arrival facts from staged observations and the registered schedule.
+    def compute_facts(
+        self, staged: DataFrame | None = None, service_dates: DataFrame | None = None
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """Arrival facts from staged observations (default: all) and the registered schedule, stored.
 
-        Returns (facts, clean observations, closest arrivals) so callers can
-        report the uncovered and weatherless counts.  ``service_dates``
-        restricts the observations to some service dates.
+        ``service_dates`` restricts the observations to some service dates.
+        The counts of rows left out come from the same run and are logged.
         """
-        return self._facts_of(self.staged_vehicles(), service_dates)
-
-    def compute_facts_from(self, staged: DataFrame, service_dates: DataFrame | None = None) -> DataFrame:
-        """Arrival facts from the given staged observations (optionally some service dates)."""
-        return self._facts_of(staged, service_dates)[0]
-
-    def _facts_of(self, staged: DataFrame, service_dates: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-        registry = self.registry()
-        days = schedule.feed_days(registry)
-        clean = arrivals.clean_observations(staged)
+        clean = arrivals.clean_observations(self.staged_vehicles() if staged is None else staged)
         if service_dates is not None:
             clean = clean.join(F.broadcast(service_dates.select("service_date").distinct()), "service_date", "left_semi")
-        assigned = arrivals.assign_feed(clean, days)
-        stop_times = self.staged_feed_table("stop_times")
-        stops = self.staged_feed_table("stops")
-        dim_weather = self.read("dim_weather", DIM_WEATHER_SCHEMA)
-        facts = arrivals.arrival_facts(assigned, stop_times, stops, dim_weather)
-        candidates = arrivals.schedule_candidates(assigned, stop_times, stops)
-        closest = arrivals.closest_arrivals(arrivals.with_schedule(arrivals.match_nearby_stops(candidates)))
-        return facts, clean, closest
+        dropped = arrivals.DroppedRows()
+        assigned = arrivals.assign_feed(clean, schedule.feed_days(self.registry()), dropped)
+        facts = materialize(arrivals.arrival_facts(
+            assigned, self.staged_feed_table("stop_times"), self.staged_feed_table("stops"),
+            self.read("dim_weather", DIM_WEATHER_SCHEMA), dropped=dropped), "new_facts")
+        counts = dropped.counts()
+        log_dropped(counts)
+        return facts, counts
 
     def merge_facts(self, new_facts: DataFrame) -> DataFrame:
-        """Upsert facts, rewriting only the scheduled-date partitions they touch."""
+        """Upsert facts, reading and rewriting only the scheduled-date partitions they touch.
+
+        ``new_facts`` is read twice, so pass a stored table.
+        """
         dated = F.to_date("scheduled_time")
-        touched = F.broadcast(new_facts.select(dated.alias("event_date")).distinct())
-        current = self.facts().withColumn("event_date", dated).join(touched, "event_date", "left_semi").drop("event_date")
-        template = self.spark.createDataFrame([], FACT_SCHEMA)
-        merged = upsert_facts(current.select(*template.columns), new_facts.select(*FACT_COLUMNS))
+        # One value for each day the new facts are scheduled on.
+        dates = [r[0] for r in new_facts.select(dated).distinct().collect()]
+        if not dates:
+            return self.facts().select(*FACT_OUTPUT)
+        merged = upsert_facts(self.facts(dates), new_facts.select(*FACT_COLUMNS))
         frozen = materialize(merged.withColumn("event_date", dated), "next_facts")
         (frozen.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(self.path("fact_vehicle_event")))
         return self.facts().select(*FACT_OUTPUT)
 
+    def mart(self) -> DataFrame:
+        """The analytics mart from stored facts and dimensions alone."""
+        return analytics_mart(
+            self.facts(), None, self.read("dim_weather", DIM_WEATHER_SCHEMA), self.read("dim_route", DIM_ROUTE_SCHEMA),
+            self.read("dim_stop", DIM_STOP_SCHEMA), self.read("dim_vehicle", DIM_VEHICLE_SCHEMA),
+        )
+
     def stage_to_warehouse(self) -> DataFrame:
         """Dimensions and facts from staging; one row per data-quality or size measure."""
         self.insert_missing_minutes()
         self.upsert_weather_hours(dimensions.dim_weather(self.staged_weather()))
         self.upsert_vehicles(dimensions.dim_vehicle(self.staged_vehicles()))
-        facts, clean, closest = self.compute_facts()
+        facts, dropped = self.compute_facts()
         self.merge_facts(facts)
-        days = schedule.feed_days(self.registry())
-        uncovered = arrivals.uncovered_observations(clean, days).agg(F.sum("observations"))
-        weatherless = arrivals.weatherless_arrivals(closest, self.read("dim_weather", DIM_WEATHER_SCHEMA)).agg(
-            F.sum("arrivals")
-        )
 
         def measure(name: str, df: DataFrame) -> DataFrame:
             return df.select(F.lit(name).alias("measure"), F.coalesce(F.col(df.columns[0]), F.lit(0)).cast("bigint").alias("value"))
@@ -261,8 +298,9 @@ class Warehouse:
             measure("dim_weather_rows", self.read("dim_weather", DIM_WEATHER_SCHEMA).agg(F.count(F.lit(1)))),
             measure("dim_vehicle_rows", self.read("dim_vehicle", DIM_VEHICLE_SCHEMA).agg(F.count(F.lit(1)))),
             measure("fact_rows", self.facts().agg(F.count(F.lit(1)))),
-            measure("uncovered_observations", uncovered),
-            measure("weatherless_arrivals", weatherless),
+            self.spark.createDataFrame(
+                [("uncovered_observations", dropped["uncovered"]), ("weatherless_arrivals", dropped["weatherless"])],
+                "measure string, value bigint"),
         ]
         out = parts[0]
         for p in parts[1:]:
@@ -289,5 +327,5 @@ class Warehouse:
 
     def refresh_dates(self, service_dates: DataFrame) -> DataFrame:
         """Recompute facts for some service dates only and merge them."""
-        facts, _, _ = self.compute_facts(service_dates)
+        facts, _ = self.compute_facts(service_dates=service_dates)
         return self.merge_facts(facts)

@@ -3,7 +3,7 @@
 Each micro-batch of newly landed vehicle rows is staged by service day and
 batch id (a replayed batch rewrites its own partitions, so rows never
 double), the
-vehicle dimension takes the batch's newest attributes, and the facts of every
+vehicle dimension takes the batch's attributes where they are the newest seen, and the facts of every
 service date the batch touches are recomputed from all staged observations
 and merged on the natural key.  A late or closer observation therefore
 replaces the earlier fact whenever its service date is recomputed.  State
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from punctual.plans import dimensions
 from punctual.schemas import STAGED_VEHICLES
 from punctual.sources.staging import stage_vehicle_rows
 from punctual.sources.warehouse import Warehouse
@@ -57,13 +56,13 @@ class ArrivalStream:
         full = StructType(list(STAGED_VEHICLES.fields) + [
             StructField("service_day", DateType()), StructField("batch_id", LongType())])
         mine = spark.read.schema(full).parquet(self.batches).where(F.col("batch_id") == int(batch_id))
-        self.warehouse.upsert_vehicles(dimensions.dim_vehicle(mine.drop("service_day", "batch_id")))
+        self.warehouse.upsert_newer_vehicles(mine.drop("service_day", "batch_id"))
         # The days one batch touches are bounded by the calendar span of its polls.
         days = [r[0] for r in mine.select("service_day").where(F.col("service_day").isNotNull()).distinct().collect()]
         if not days:
             return
         touched = spark.createDataFrame([(d,) for d in days], "service_date date")
-        facts = self.warehouse.compute_facts_from(self.staged(days), touched)
+        facts, _ = self.warehouse.compute_facts(self.staged(days), touched)
         self.warehouse.merge_facts(facts)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, StringType
 
-from punctual.plans.landing import SNAPSHOT_DOC, scan_vehicle_snapshots
+from punctual.plans.landing import SNAPSHOT_DOC, read_archive, read_vehicle_archive, scan_vehicle_snapshots
 from punctual.schemas import RAW_TABLES
 from punctual.sources.staging import stage_vehicle_rows, stage_weather
 
@@ -75,6 +75,22 @@ def stream_weather_staging(spark: SparkSession, landing: str, staging: str, chec
     return _to_staging(stage_weather(docs), staging, checkpoint)
 
 
+def read_weather_archive(reader, root: str) -> DataFrame:
+    """Weather files of an archive, ready for ``stage_weather``; see ``read_archive``."""
+    return read_archive(reader, root, StructType([f for f in WEATHER_DOC.fields if f.name != "path"]))
+
+
+def stream_vehicle_archive(spark: SparkSession, root: str, staging: str, checkpoint: str) -> StreamingQuery:
+    """Append the vehicles of every file new in an archive to the staging table, once."""
+    polls = read_vehicle_archive(spark.readStream, root).where("not unreadable")
+    return _to_staging(stage_vehicle_rows(scan_vehicle_snapshots(polls)), staging, checkpoint)
+
+
+def stream_weather_archive(spark: SparkSession, root: str, staging: str, checkpoint: str) -> StreamingQuery:
+    """Append every weather file new in an archive to the staging table, once."""
+    return _to_staging(stage_weather(read_weather_archive(spark.readStream, root).where("not unreadable")), staging, checkpoint)
+
+
 def weather_documents_of(snapshots: DataFrame) -> DataFrame:
     """Weather snapshot rows as landable documents with their local date."""
     from punctual.functions.timestamps import localize
