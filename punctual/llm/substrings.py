@@ -24,7 +24,7 @@ from __future__ import annotations
 from hashlib import sha256
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.batches import map_batches
@@ -97,6 +97,16 @@ def exploded(texts: DataFrame, columns: str, find) -> DataFrame:
     return map_batches(texts, f"doc_id bigint, text_key bigint, {columns}", run)
 
 
+def held_apart(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    """The keys that two documents or more hold, with the ``first`` and ``last`` of them.
+
+    The table is written: joined from there, Spark can split the rows of a very
+    common key over tasks, or broadcast the keys once it has seen that they are few.
+    """
+    held = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *more)
+    return materialize(held.where("first < last"), "shared_keys")
+
+
 def repeated_windows(docs: DataFrame, known: DataFrame, window: int = WINDOW) -> DataFrame:
     """Texts that hold repeats (``doc_id, text_key, text``) with the ``starts`` of their repeating windows.
 
@@ -105,8 +115,7 @@ def repeated_windows(docs: DataFrame, known: DataFrame, window: int = WINDOW) ->
     """
     block = window // 2
     offered = known.select(*KEY, F.explode("samples").alias("sample"))
-    held = offered.groupBy("sample").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = offered.join(held.select("sample"), "sample").groupBy(*KEY).agg(F.collect_set("sample").alias("shared"))
+    shared = offered.join(held_apart(offered, "sample").select("sample"), "sample").groupBy(*KEY).agg(F.collect_set("sample").alias("shared"))
     texts = materialize(docs.select(*KEY, "text").join(shared, KEY).dropDuplicates(KEY), "repeat_candidates")
 
     def probes(words: np.ndarray, rows: dict[str, list], i: int) -> tuple:
@@ -117,8 +126,8 @@ def repeated_windows(docs: DataFrame, known: DataFrame, window: int = WINDOW) ->
         return rolling[place].view(np.int64), place.astype(np.int32), place % block == 0
 
     probe = exploded(texts, "hash bigint, position int, is_block boolean", probes)
-    index = probe.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("is_block").alias("indexed"))
-    hits = probe.join(index.where("indexed and first < last").select("hash"), "hash").groupBy(*KEY).agg(F.collect_list("position").alias("hits"))
+    index = held_apart(probe, "hash", F.max("is_block").alias("indexed")).where("indexed")
+    hits = probe.join(index.select("hash"), "hash").groupBy(*KEY).agg(F.collect_list("position").alias("hits"))
     anchored = materialize(texts.select(*KEY, "text").join(hits, KEY), "repeat_anchors")
 
     def extend(words: np.ndarray, rows: dict[str, list], i: int) -> tuple:
@@ -127,8 +136,7 @@ def repeated_windows(docs: DataFrame, known: DataFrame, window: int = WINDOW) ->
         return full[place].view(np.int64), place.astype(np.int32)
 
     around = exploded(anchored, "hash bigint, position int", extend)
-    first = around.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash", "first")
-    repeats = around.join(first, "hash").where("doc_id > first").groupBy(*KEY).agg(F.collect_list("position").alias("starts"))
+    repeats = around.join(held_apart(around, "hash").select("hash", "first"), "hash").where("doc_id > first").groupBy(*KEY).agg(F.collect_list("position").alias("starts"))
     return anchored.select(*KEY, "text").join(repeats, KEY)
 
 
