@@ -123,6 +123,14 @@ class TransitData:
             self.assigned, self.staged_schedule("stop_times"), self.staged_schedule("stops"), self.dim_weather
         )
 
+    @cached_property
+    def run_facts(self) -> DataFrame:
+        """The facts with the service date and feed of their observation."""
+        return arrivals.arrival_facts(
+            self.assigned, self.staged_schedule("stop_times"), self.staged_schedule("stops"), self.dim_weather,
+            more=("service_date", "feed_id"),
+        )
+
     def counted_facts(self) -> tuple[DataFrame, arrivals.DroppedRows]:
         """The facts with counts of the rows left out, known once the facts have been computed."""
         dropped = arrivals.DroppedRows()

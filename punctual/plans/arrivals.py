@@ -316,9 +316,12 @@ def arrival_facts(
     dim_weather: DataFrame,
     radius_m: float = MATCH_RADIUS_M,
     dropped: DroppedRows | None = None,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """Arrival facts: one row per (trip, stop, scheduled time) with the nearest observation.
 
+    ``more`` names further columns of the observation to keep.
+
     Blank clocks are removed before pairing, unless ``dropped`` is to count
     them; the nearest observation is chosen before the weather filter, so a
     weatherless nearest row removes the event.
@@ -332,7 +335,7 @@ def arrival_facts(
         "delay_seconds", delay_seconds("timestamp", "scheduled_time")
     )
     best = closest_per_arrival(
-        timed, ["distance_m", "timestamp", "vehicle_id", "route_id", "delay_seconds", "lat", "lon", "status"]
+        timed, ["distance_m", "timestamp", "vehicle_id", "route_id", "delay_seconds", "lat", "lon", "status", *more]
     )
     hours = F.broadcast(dim_weather.select(F.col("timestamp").alias("weather_hour")))
     with_keys = best.withColumn("weather_hour", round_hour_half_even("timestamp")).withColumn(
@@ -345,5 +348,5 @@ def arrival_facts(
         kept = tagged.observe(dropped.weatherless, F.count_if(F.col("has_weather").isNull()).alias("rows")).where("has_weather")
     return kept.select(
         "trip_id", "stop_id", "scheduled_time", "route_id", "vehicle_id", "delay_seconds",
-        F.col("timestamp").alias("actual_time"), "lat", "lon", "status", "time_minute", "weather_hour",
+        F.col("timestamp").alias("actual_time"), "lat", "lon", "status", "time_minute", "weather_hour", *more,
     )
