@@ -155,10 +155,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     known = materialize(profiles(docs, window), "word_profiles")
     compared = known.where(F.col("doc_id").isNotNull() & (F.col("n_words") >= window))
-    earliest = compared.groupBy("words_sha256").agg(F.min("doc_id").alias("earliest"))
-    copies = known.select(*KEY, "n_words", "words_sha256").join(earliest, "words_sha256", "left")
-    is_copy = F.coalesce(F.col("doc_id") > F.col("earliest"), F.lit(False))
-    apart = compared.join(earliest, "words_sha256").where(F.col("doc_id") == F.col("earliest"))
+    copied = held_apart(compared, "words_sha256").select("words_sha256", "first")
+    copies = known.select(*KEY, "n_words", "words_sha256").join(copied, "words_sha256", "left")
+    is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
+    apart = compared.join(copied, "words_sha256", "left").where(~is_copy)
     repeats = repeated_windows(docs, apart, window)
 
     def cut(rows: dict[str, list]) -> dict:
