@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.timestamps import localize
 from punctual.jobs.context import TransitData
-from punctual.plans import landing
+from punctual.plans import landing, outages
 from punctual.storage import new_run_dir
 
 
@@ -19,6 +19,11 @@ def snapshot_index(spark: SparkSession, root: str, as_of: dt.date | None = None,
     return landing.snapshot_index(TransitData(spark, root).raw.vehicle_polls, as_of, days_back)
 
 
+def collection_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """When each vehicle collector was down: runs of due polls without a readable snapshot."""
+    return outages.collection_gaps(snapshot_index(spark, root))
+
+
 def landing_stats(spark: SparkSession, root: str) -> DataFrame:
     raw = TransitData(spark, root).raw
     return landing.landing_stats(raw.vehicle_polls, raw.vehicle_positions)

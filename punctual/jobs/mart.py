@@ -66,6 +66,11 @@ def delay_by_route_type(spark: SparkSession, root: str) -> DataFrame:
     return analysis.delay_by_route_type(TransitData(spark, root).mart)
 
 
+def rain_delay_effect(spark: SparkSession, root: str) -> DataFrame:
+    """How much rain itself delays each route type."""
+    return analysis.rain_delay_effect(TransitData(spark, root).mart)
+
+
 def events_by_route_type(spark: SparkSession, root: str) -> DataFrame:
     return analysis.events_by_route_type(TransitData(spark, root).mart)
 

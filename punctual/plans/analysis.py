@@ -236,6 +236,31 @@ def delay_by_route_type(mart: DataFrame) -> DataFrame:
     return _ranked_means(mart, "route_type", descending=True)
 
 
+def rain_delay_effect(mart: DataFrame) -> DataFrame:
+    """How much later each route type runs in rain, plainly and between comparable events.
+
+    Comparable events share route, hour and kind of day (weekend or not), so
+    that rain at rush hour is not taken for the rush itself.  Groups weigh by
+    their rainy events.
+    """
+    rainy = F.col("weather_category") == "Rainy"
+    delay = F.greatest(F.least(F.col("delay_seconds"), F.lit(CLIP_SECONDS)), F.lit(-CLIP_SECONDS))
+    events = mart.where(F.col("delay_seconds").isNotNull() & F.col("route_type").isNotNull())
+    groups = events.groupBy("route_type", "route_id", "hour", "is_weekend").agg(
+        F.count_if(rainy).alias("rainy"), F.count_if(~rainy).alias("dry"),
+        F.coalesce(F.sum(F.when(rainy, delay)), F.lit(0)).alias("rainy_sum"),
+        F.coalesce(F.sum(F.when(~rainy, delay)), F.lit(0)).alias("dry_sum"),
+    )
+    both = (F.col("rainy") > 0) & (F.col("dry") > 0)
+    lateness = F.when(both, F.col("rainy_sum") - F.col("rainy") * F.col("dry_sum") / F.col("dry"))
+    compared = F.coalesce(F.sum(F.when(both, F.col("rainy"))), F.lit(0))
+    return groups.groupBy("route_type").agg(
+        F.sum("rainy").alias("rainy_events"), F.sum("dry").alias("dry_events"), compared.alias("compared_events"),
+        (F.try_divide(F.sum("rainy_sum"), F.sum("rainy")) - F.try_divide(F.sum("dry_sum"), F.sum("dry"))).alias("raw_difference"),
+        F.try_divide(F.sum(lateness), compared).alias("adjusted_difference"),
+    )
+
+
 def events_by_route_type(mart: DataFrame) -> DataFrame:
     counts = mart.where(F.col("route_type").isNotNull()).groupBy("route_type").agg(F.count(F.lit(1)).alias("events"))
     return counts.withColumn(

@@ -1,6 +1,6 @@
-"""How delays relate to the timetable: growth from stop to stop, and before and after a new feed.
+"""How delays relate to the timetable: growth from stop to stop, estimates for the stops between, and before and after a new feed.
 
-Both reports take arrival facts that also carry the ``service_date`` and
+The reports take arrival facts that also carry the ``service_date`` and
 ``feed_id`` of their observation (see ``TransitData.run_facts``).
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.functions.timestamps import gtfs_clock_seconds
+from punctual.functions.timestamps import gtfs_clock_seconds, instant_after_midnight
 
 # A larger delay belongs to another day's run of the trip.
 LONGEST_DELAY_S = 43_200
@@ -20,16 +20,27 @@ def same_day_facts(facts: DataFrame) -> DataFrame:
     return facts.where(F.abs("delay_seconds") <= LONGEST_DELAY_S)
 
 
-def stop_numbers(stop_times: DataFrame) -> DataFrame:
-    """The place (1, 2, 3, ...) of each timed stop within its trip.
+def timed_lines(stop_times: DataFrame) -> DataFrame:
+    """Timetable lines that have a time, with their place ``number`` (1, 2, 3, ...) within the trip.
 
-    Repeated timetable lines count once; lines without a time count too.  A
-    stop that a trip lists twice with one time has the lower place.
+    Repeated lines count once; lines without a time count too.
     """
     place = F.dense_rank().over(Window.partitionBy("feed_id", "trip_id").orderBy("stop_sequence"))
     lines = stop_times.select("feed_id", "trip_id", "stop_id", "stop_sequence", gtfs_clock_seconds("arrival_time").alias("clock_s"))
-    numbered = lines.withColumn("number", place).where(F.col("clock_s").isNotNull())
-    return numbered.groupBy("feed_id", "trip_id", "stop_id", "clock_s").agg(F.min("number").alias("number"))
+    return lines.withColumn("number", place).where(F.col("clock_s").isNotNull()).drop("stop_sequence")
+
+
+def measured_stops(facts: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Facts of their own day's run with their stop's ``number`` and the run's ``next`` measured stop.
+
+    A stop that a trip lists twice with one time has the lower number.
+    """
+    numbers = timed_lines(stop_times).groupBy("feed_id", "trip_id", "stop_id", "clock_s").agg(F.min("number").alias("number"))
+    midnight = F.col("service_date").cast("timestamp_ntz")
+    clocked = same_day_facts(facts).withColumn("clock_s", F.timestamp_diff("SECOND", midnight, F.col("scheduled_time")).cast("int"))
+    placed = clocked.join(numbers, ["feed_id", "trip_id", "stop_id", "clock_s"])
+    run = Window.partitionBy("trip_id", "service_date").orderBy("number")
+    return placed.withColumn("next", F.lead(F.struct("number", "delay_seconds", "actual_time", "clock_s")).over(run))
 
 
 def route_delay_propagation(facts: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -39,12 +50,7 @@ def route_delay_propagation(facts: DataFrame, stop_times: DataFrame) -> DataFram
     ``mean_change`` covers neighbouring stops; ``change_per_stop`` covers all
     pairs, by the stops between them.  Positive values mean growing delay.
     """
-    midnight = F.col("service_date").cast("timestamp_ntz")
-    clocked = same_day_facts(facts).withColumn("clock_s", F.timestamp_diff("SECOND", midnight, F.col("scheduled_time")).cast("int"))
-    placed = clocked.join(stop_numbers(stop_times), ["feed_id", "trip_id", "stop_id", "clock_s"])
-    run = Window.partitionBy("trip_id", "service_date").orderBy("number")
-    following = F.lead(F.struct("number", "delay_seconds", "actual_time")).over(run)
-    pairs = placed.withColumn("next", following).where(F.col("next.actual_time") > F.col("actual_time")).select(
+    pairs = measured_stops(facts, stop_times).where(F.col("next.actual_time") > F.col("actual_time")).select(
         "route_id",
         F.hour("actual_time").alias("hour"),
         (F.col("next.delay_seconds") - F.col("delay_seconds")).alias("change"),
@@ -58,6 +64,30 @@ def route_delay_propagation(facts: DataFrame, stop_times: DataFrame) -> DataFram
     )
 
 
+def fill_unobserved_stops(facts: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Measured delays, and estimates for the timed stops that a trip passed between two measured ones.
+
+    An estimate lies on the line between both delays by scheduled time.  Two
+    measured stops count if the later one was reached later; a stop scheduled
+    outside their times gets no estimate.
+    """
+    measured = measured_stops(facts, stop_times)
+    paired = F.col("next.actual_time") > F.col("actual_time")
+    last = F.when(paired, F.col("next.number") - 1).otherwise(F.col("number"))
+    passed = measured.select(
+        "feed_id", "trip_id", "service_date", F.col("number").alias("from_number"), F.explode(F.sequence("number", last)).alias("number"),
+        F.col("clock_s").alias("s1"), F.col("delay_seconds").alias("d1"), F.col("next.clock_s").alias("s2"), F.col("next.delay_seconds").alias("d2"),
+    )
+    lines = timed_lines(stop_times).distinct()
+    own, s, s1, s2 = F.col("number") == F.col("from_number"), F.col("clock_s"), F.col("s1"), F.col("s2")
+    between = (F.col("d1") * (s2 - s).cast("double") + F.col("d2") * (s - s1).cast("double")) / (s2 - s1)
+    return passed.join(lines, ["feed_id", "trip_id", "number"]).where(own | s.between(s1, s2)).select(
+        "trip_id", "service_date", F.col("number").alias("stop_number"), "stop_id",
+        instant_after_midnight("service_date", "clock_s").alias("scheduled_time"), own.alias("measured"),
+        F.when(own | (s1 == s2), F.col("d1").cast("double")).otherwise(between).alias("delay"),
+    )
+
+
 def retimed_routes(changes: DataFrame, stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """The routes (``after_id, route_id``) of which some trip has other times at a stop than in the feed before."""
     timed = stop_times.select("feed_id", "trip_id", "stop_id", gtfs_clock_seconds("arrival_time").alias("clock_s"))

@@ -24,17 +24,18 @@ def _load_time() -> Column:
     return F.current_timestamp().cast("timestamp_ntz")
 
 
-def stage_vehicle_rows(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def stage_vehicle_rows(rows: DataFrame, zone: str = LOCAL_ZONE, source: str = "poll_id") -> DataFrame:
     """Type one row per listed vehicle that carries its poll's raw time string ``polled_at``
     (or its already localized ``timestamp``).
 
     Ids, plates, labels, models, status and speed are copied exactly; bearing is
     rounded half to even; the timestamp is the poll time as local wall clock;
     ``service_date`` is kept only when it is an eight-character real date.
+    ``source`` is the column that tells which poll a row comes from.
     """
     ts = F.col("timestamp") if "timestamp" in rows.columns else localize("polled_at", zone)
     return rows.select(
-        "poll_id",
+        source,
         "vehicle_id",
         "trip_id",
         "route_id",
@@ -65,10 +66,11 @@ def stage_vehicles(positions: DataFrame, polls: DataFrame, zone: str = LOCAL_ZON
     return stage_vehicle_rows(positions.join(poll_times, "poll_id", "inner"), zone)
 
 
-def stage_weather(snapshots: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One row per weather file: reading fields flattened, rain defaulting to 0."""
+def stage_weather(snapshots: DataFrame, zone: str = LOCAL_ZONE, source: tuple[str, ...] = ()) -> DataFrame:
+    """One row per weather file: reading fields flattened, rain defaulting to 0; ``source`` columns are kept as they are."""
     first = F.get(F.col("data.weather"), 0)
     return snapshots.select(
+        *source,
         localize("metadata.timestamp", zone).alias("timestamp"),
         F.col("data.main.temp").alias("temp"),
         F.col("data.main.pressure").alias("pressure"),
