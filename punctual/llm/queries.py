@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import byte_bpe, packing, passage_sketch, personal_data, quality, simhash, substrings, topk, toxicity, trie_counts
+from punctual.llm import byte_bpe, infilling, minhash, packing, passage_sketch, personal_data, quality, resampling, simhash, substrings, topk, toxicity, trie_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document, decoded again, as digests."""
     return byte_bpe.encoding_digests(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document among those that share four fifths of their word pairs, and whether it stands for the group."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was turned into an infilling example, with digests of the result and of the text restored from it."""
+    found = infilling.fill_in_middle(table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    restored = digest(infilling.restore("output", "form")).alias("restored_sha256")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), restored)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark texts."""
+    found = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
