@@ -7,11 +7,11 @@ Two permutations so do the work of hundreds.  Coordinates are joined in bands,
 and texts that agree on a band are candidates.
 
 Texts with equal sets are settled by a digest and compared as one node.  In
-each bucket of candidates every node is first compared with the smallest node,
-then with the largest.  Nodes that these links leave apart from most of their
-bucket are compared with all of it.  So a group of any number of copies costs a
-few comparisons for each, and no candidate pair is left out unless its nodes
-are linked already.  Every link is confirmed on the full sets.
+each bucket of candidates every node is first compared with the smallest one.
+This links most of a large group at the cost of a few comparisons for each
+node.  Nodes left apart from others of their bucket are then compared with all
+of them, in tasks that return links, never all pairs.  Every link is confirmed
+on the full sets.
 
 Null, empty and blank texts have no runs and are linked with nothing.  Texts of
 fewer words than a run count as one run.  Rows without a ``doc_id`` are linked
@@ -23,6 +23,7 @@ from __future__ import annotations
 from hashlib import blake2b
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,8 @@ from punctual.storage import materialize
 RUN_WORDS, LIKENESS = 2, 80
 # Two texts of 80 % similarity miss each other in all bands once in 190,000 times.
 BANDS, BAND_ROWS = 40, 6
-# Set members permuted at once.
-STRIP = 512
+# Set members permuted at once, and members of all sets in one part of a family.
+STRIP, PART_RUNS = 512, 1_000_000
 U32, U64 = np.uint32, np.uint64
 
 
@@ -92,11 +93,6 @@ def set_profiles(docs: DataFrame, run_words: int = RUN_WORDS, likeness: int = LI
     return map_batches(docs.select("doc_id", "text"), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>", profile)
 
 
-def similar_size(one: str, other: str, likeness: int) -> F.Column:
-    """Whether sets of two sizes can be similar enough."""
-    return 100 * F.least(one, other) >= likeness * F.greatest(one, other)
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, likeness: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are at least ``likeness`` percent similar, stored."""
     both = pairs.join(sets.withColumnsRenamed({"node": "a", "runs": "one"}), "a").join(sets.withColumnsRenamed({"node": "b", "runs": "other"}), "b")
@@ -111,19 +107,52 @@ def confirmed(pairs: DataFrame, sets: DataFrame, likeness: int) -> DataFrame:
     return materialize(map_batches(both, "a bigint, b bigint", compare), "confirmed_links")
 
 
-def untested(members: DataFrame, component: DataFrame, tested: DataFrame, likeness: int) -> DataFrame:
-    """The pairs ``a, b`` of one bucket that are neither linked nor tested yet, though near in size.
-
-    Members with the commonest component of their bucket are linked with each
-    other already, so only the others meet the whole bucket.
+def settle(table: pa.Table, likeness: int) -> pa.Table:
+    """Links between the sets asked about and the others of one task, one for each component met."""
+    sets = [np.frombuffer(r, U64) for r in table["runs"].to_pylist()]
+    asks, node, label = (table[c].to_numpy() for c in ("asks", "node", "label"))
+    others = np.flatnonzero(~asks)
+    sizes = np.array([len(sets[i]) for i in others], np.int64)
+    runs, owner = np.concatenate([np.empty(0, U64), *[sets[i] for i in others]]), np.repeat(np.arange(len(others)), sizes)
+    order = np.argsort(runs, kind="stable")
+    runs, owner, links = runs[order], owner[order], []
+    for i in np.flatnonzero(asks):
+        low, high = np.searchsorted(runs, sets[i]), np.searchsorted(runs, sets[i], "right")
+        held = high - low
+        # The places low to high of every run, one after another.
+        at = np.arange(held.sum()) + np.repeat(low - np.cumsum(held) + held, held)
+        shared = np.bincount(owner[at], minlength=len(others))
+        near = (100 * shared >= likeness * (len(sets[i]) + sizes - shared)) & (label[others] != label[i])
+        links += [(node[i], node[others[near]][k]) for k in np.unique(label[others[near]], return_index=True)[1]]
+    return pa.table({"a": pa.array([int(x) for x, _ in links], pa.int64()), "b": pa.array([int(y) for _, y in links], pa.int64())})
+
+
+def remaining_links(members: DataFrame, component: DataFrame, sets: DataFrame, likeness: int) -> DataFrame:
+    """Links between nodes that share a bucket but no component yet.
+
+    Components that meet in a bucket form a family.  Members of its largest
+    component are linked with each other already; the others are compared with
+    the whole family.  Both are dealt into parts of bounded size, and each two
+    parts meet in a task of their own.
     """
     placed = members.select("key", "node", "size").join(component, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    labels = placed.groupBy("key", "label").count()
-    leading = labels.groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("leading"), F.count("*").alias("labels"))
-    open_members = materialize(placed.join(materialize(leading.where("labels > 1"), "open_buckets"), "key"), "open_members")
-    others = open_members.where("label != leading").select("key", F.col("node").alias("one"), F.col("size").alias("one_size"), F.col("label").alias("one_label"))
-    pairs = others.join(open_members, "key").where("label != one_label").where(similar_size("one_size", "size", likeness))
-    return pairs.select(F.least("one", "node").alias("a"), F.greatest("one", "node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
+    # Of two members, one is the first, which has been compared.
+    shared = placed.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("rows")).where("least < most and rows > 2")
+    apart = materialize(placed.join(materialize(shared.select("key", "least"), "open_buckets"), "key").select("node", "size", "label", "least").distinct(), "open_members")
+    families = connected_components(apart.select(F.col("label").alias("a"), F.col("least").alias("b"))).withColumnsRenamed({"node": "label", "component": "family"})
+    nodes = apart.select("node", "size", "label").distinct().join(families, "label", "left").withColumn("family", F.coalesce("family", "label"))
+    nodes = materialize(nodes, "family_members")
+    largest = nodes.groupBy("family", "label").agg(F.sum("size").alias("runs")).groupBy("family").agg(F.sum("runs").alias("all"), F.max(F.struct("runs", "label")).alias("largest"))
+    parts = lambda runs: F.ceil(runs / PART_RUNS).cast("int")
+    plan = largest.select("family", F.col("largest.label").alias("largest"), parts(F.col("all")).alias("parts"), parts(F.col("all") - F.col("largest.runs")).alias("ask_parts"))
+    dealt = nodes.join(materialize(plan, "family_parts"), "family")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    columns = ("family", "node", "label")
+    whole = dealt.select(*columns, own("parts").alias("part"), each("ask_parts").alias("ask_part"), F.lit(False).alias("asks"))
+    asking = dealt.where("label != largest").select(*columns, each("parts").alias("part"), own("ask_parts").alias("ask_part"), F.lit(True).alias("asks"))
+    tasks = whole.union(asking).join(sets, "node").groupBy("family", "part", "ask_part")
+    return materialize(tasks.applyInArrow(lambda table: settle(table, likeness), "a bigint, b bigint"), "confirmed_links")
 
 
 def similar_sets(docs: DataFrame, nodes: DataFrame, run_words: int, likeness: int) -> DataFrame:
@@ -131,33 +160,19 @@ def similar_sets(docs: DataFrame, nodes: DataFrame, run_words: int, likeness: in
 
     ``nodes`` (stored) has each distinct set once: ``node`` (a ``doc_id`` that has it), ``size, bands``.
     """
-    member = F.struct("node", "size")
     banded = nodes.select("node", "size", F.explode("bands").alias("key"))
-    ends = banded.groupBy("key").agg(F.min(member).alias("first"), F.max(member).alias("last")).where("first.node < last.node")
-    members = materialize(banded.join(materialize(ends, "shared_bands"), "key"), "band_members")
+    firsts = banded.groupBy("key").agg(F.min(F.struct("node", "size")).alias("first"), F.max("node").alias("last")).where("first.node < last")
+    members = materialize(banded.join(materialize(firsts.drop("last"), "shared_bands"), "key"), "band_members")
 
     def runs(rows: dict[str, list]) -> dict:
         return {"node": rows["doc_id"], "runs": [runs_of(t, run_words).tobytes() for t in rows["text"]]}
 
     wanted = materialize(members.select(F.col("node").alias("doc_id")).distinct(), "candidates")
     sets = materialize(map_batches(docs.select("doc_id", "text").join(wanted, "doc_id"), "node bigint, runs binary", runs), "candidate_sets")
-
-    def with_end(rows: DataFrame, end: str) -> DataFrame:
-        near = rows.where(F.col("node") != F.col(f"{end}.node")).where(similar_size("size", f"{end}.size", likeness))
-        return near.select(F.least("node", f"{end}.node").alias("a"), F.greatest("node", f"{end}.node").alias("b")).distinct()
-
-    tested = materialize(with_end(members, "first"), "tested_pairs")
-    links = confirmed(tested, sets, likeness)
-    # Members that are not linked with the last of their bucket yet.
-    label = connected_components(links)
-    ends_label = label.withColumnsRenamed({"node": "last_node", "component": "last_label"})
-    apart = members.join(label, "node", "left").join(ends_label, F.col("last.node") == F.col("last_node"), "left")
-    apart = apart.where(F.coalesce("component", "node") != F.coalesce("last_label", "last.node"))
-    second = materialize(with_end(apart, "last").join(tested, ["a", "b"], "left_anti"), "tested_pairs")
-    if second.isEmpty():
-        return links if apart.isEmpty() else links.union(confirmed(untested(members, label, tested, likeness), sets, likeness))
-    links = links.union(confirmed(second, sets, likeness))
-    return links.union(confirmed(untested(members, connected_components(links), tested.union(second), likeness), sets, likeness))
+    similar_size = 100 * F.least("size", "first.size") >= likeness * F.greatest("size", "first.size")
+    pairs = members.where((F.col("node") > F.col("first.node")) & similar_size).select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
+    links = confirmed(pairs, sets, likeness)
+    return links.union(remaining_links(members, connected_components(links), sets, likeness))
 
 
 def near_duplicates(docs: DataFrame, run_words: int = RUN_WORDS, likeness: int = LIKENESS) -> DataFrame:

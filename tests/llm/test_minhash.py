@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 
 from punctual.llm import minhash
 
@@ -34,7 +35,9 @@ def test_groups_equal_all_pairs(docs, texts):
     check({r.doc_id: r for r in minhash.near_duplicates(docs).collect()}, texts)
 
 
-def test_chains_and_copies_with_far_ends(spark):
+@pytest.mark.parametrize("part_runs", [1_000_000, 300])
+def test_chains_and_copies_with_far_ends(monkeypatch, spark, part_runs):
+    monkeypatch.setattr(minhash, "PART_RUNS", part_runs)
     # Each text of a chain differs a little from the one before, so that the ends are linked only through the middle.
     rng = np.random.default_rng(3)
     word = lambda: "".join(rng.choice(list("abcdefgh"), 6))
