@@ -15,7 +15,8 @@ stops its bounding box can reach instead of every stop of its trip.  The step-by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from punctual.storage import materialize
@@ -69,14 +70,28 @@ class DroppedRows:
 
     Pass one to ``assign_feed`` and ``arrival_facts``; Spark counts while it
     computes the facts, so ``counts`` waits for that and costs no run of its own.
+    Only where Spark finds part of the plan to be empty and drops it, counter
+    included, are the rows counted by themselves.
     """
 
     def __init__(self) -> None:
-        self.uncovered, self.blank_times, self.weatherless = Observation(), Observation(), Observation()
+        self.seen: dict[str, tuple[Observation, DataFrame]] = {}
+
+    def watch(self, name: str, rows: DataFrame, left_out: Column) -> DataFrame:
+        """``rows``, counting those that are ``left_out`` when they are computed."""
+        counter = Observation()
+        self.seen[name] = counter, rows.where(left_out)
+        return rows.observe(counter, F.count_if(left_out).alias("rows"))
 
     def counts(self) -> dict[str, int]:
         """Observations no feed covers, matches without a scheduled time, and arrivals without weather."""
-        return {name: seen.get["rows"] for name, seen in vars(self).items()}
+        found = {}
+        for name, (counter, left_out) in self.seen.items():
+            try:
+                found[name] = counter.get["rows"]
+            except Py4JJavaError:
+                found[name] = left_out.count()
+        return found
 
 
 def assign_feed(clean: DataFrame, days: DataFrame, dropped: DroppedRows | None = None) -> DataFrame:
@@ -88,8 +103,7 @@ def assign_feed(clean: DataFrame, days: DataFrame, dropped: DroppedRows | None =
     governing = F.broadcast(days.select("service_date", "feed_id"))
     if dropped is None:
         return clean.join(governing, "service_date", "inner").select(*clean.columns, "feed_id")
-    tagged = clean.join(governing, "service_date", "left").observe(
-        dropped.uncovered, F.count_if(F.col("feed_id").isNull()).alias("rows"))
+    tagged = dropped.watch("uncovered", clean.join(governing, "service_date", "left"), F.col("feed_id").isNull())
     return tagged.where(F.col("feed_id").isNotNull()).select(*clean.columns, "feed_id")
 
 
@@ -329,8 +343,7 @@ def arrival_facts(
     pairs = _grid_pairs(assigned, stop_points(stop_times, stops, timed_only=dropped is None))
     near = _with_distance(pairs, radius_m)
     if dropped is not None:
-        near = near.observe(dropped.blank_times, F.count_if(F.col("clock_s").isNull()).alias("rows")).where(
-            F.col("clock_s").isNotNull())
+        near = dropped.watch("blank_times", near, F.col("clock_s").isNull()).where(F.col("clock_s").isNotNull())
     timed = near.withColumn("scheduled_time", instant_after_midnight("service_date", "clock_s")).withColumn(
         "delay_seconds", delay_seconds("timestamp", "scheduled_time")
     )
@@ -345,7 +358,7 @@ def arrival_facts(
         kept = with_keys.join(hours, "weather_hour", "left_semi")
     else:
         tagged = with_keys.join(hours.withColumn("has_weather", F.lit(True)), "weather_hour", "left")
-        kept = tagged.observe(dropped.weatherless, F.count_if(F.col("has_weather").isNull()).alias("rows")).where("has_weather")
+        kept = dropped.watch("weatherless", tagged, F.col("has_weather").isNull()).where("has_weather")
     return kept.select(
         "trip_id", "stop_id", "scheduled_time", "route_id", "vehicle_id", "delay_seconds",
         F.col("timestamp").alias("actual_time"), "lat", "lon", "status", "time_minute", "weather_hour", *more,

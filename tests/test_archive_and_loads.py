@@ -16,6 +16,7 @@ from punctual.sources.staging import read_staged, stage_vehicle_rows, stage_weat
 from punctual.sources.warehouse import Warehouse
 from punctual.storage import materialize
 from punctual.streaming import snapshots
+from punctual.streaming.arrivals import ArrivalStream
 
 
 def fresh_dir():
@@ -130,3 +131,39 @@ def test_a_repeated_timetable_line_shifts_nothing(spark):
     feeds = spark.sql("select id, concat('v', id) feed_version, timestamp_ntz'2025-01-01' loaded_at from values 1, 2 t(id)")
     impact = schedule.feed_change_impact(feeds, times, trips).first()
     assert (impact.matched_stops, impact.shifted_stops, impact.max_abs_shift_seconds) == (3, 0, 0)
+
+
+def test_one_odd_value_loses_neither_file_nor_path(spark):
+    # Made-up files below a folder with a space and a plus sign in its name.
+    root, meta = f"{fresh_dir()}/raw files+1", {"timestamp": "2025-03-05T08:00:00"}
+    vehicles = [{"vehicleId": "V1", "bearing": "north", "speed": 3}, {"vehicleId": "V2", "bearing": 89.5, "location": "here"}, {"vehicleId": 3, "speed": 1.5}]
+    files = {
+        "vehicles/a b/x.json": {"metadata": meta, "data": {"list": vehicles}},
+        "weather/x.json": {"metadata": meta, "data": {"main": {"temp": 3, "humidity": 55.5, "pressure": "high"}, "wind": {"deg": 10.4}, "clouds": 7}},
+    }
+    for path, document in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"))
+        with open(f"{root}/{path}", "w", encoding="utf-8") as file:
+            json.dump(document, file)
+    polls = landing.read_vehicle_archive(spark.read, f"{root}/vehicles")
+    staged = stage_vehicle_rows(landing.scan_vehicle_snapshots(polls.where("not unreadable")), source="path")
+    assert sorted((r.path, r.vehicle_id, r.bearing, r.speed, r.lat) for r in staged.collect()) == [
+        ("a b/x.json", "3", None, 1.5, None), ("a b/x.json", "V1", None, 3.0, None), ("a b/x.json", "V2", 90, None, None)]
+    weather = stage_weather(snapshots.read_weather_archive(spark.read, f"{root}/weather"), source=("path",)).first()
+    assert (weather.path, weather.temp, weather.humidity, weather.pressure, weather.wind_deg, weather.cloudiness) == ("x.json", 3.0, 56, None, 10, None)
+
+
+def test_runs_without_usable_observations_are_counted(spark, small_root):
+    data, warehouse = TransitData(spark, small_root), Warehouse(spark, fresh_dir())
+    # No schedule is loaded: every cleaned observation is uncovered.
+    assert warehouse.run_elt(data).count() == 0
+    _, dropped = warehouse.compute_facts()
+    assert dropped == {"uncovered": data.clean.count(), "blank_times": 0, "weatherless": 0}
+    # A batch of idle vehicles only, and one without any rows.
+    warehouse.load_schedule(data)
+    stream, rows = ArrivalStream(warehouse), data.raw.vehicle_positions.join(data.raw.vehicle_polls.select("poll_id", "polled_at"), "poll_id")
+    for batch, idle in enumerate((rows.where("trip_id is null"), rows.where("false"))):
+        stream(idle, batch)
+    assert warehouse.facts().count() == 0
+    stream(rows, 2)
+    assert warehouse.facts().count() > 0
