@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_BATCH = 512
 
 
-def prepare_workers(spark: SparkSession, rows: int = ROWS_PER_BATCH) -> None:
-    """Hand Python few texts at a time, and let its workers import this package from where the driver found it."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it."""
     root, environment = str(Path(__file__).parents[2]), spark.sparkContext.environment
     known = environment.get("PYTHONPATH", "")
     if root not in known.split(os.pathsep):
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, root]))
 
 
+def prepare_workers(spark: SparkSession, rows: int = ROWS_PER_BATCH) -> None:
+    """Hand Python few texts at a time, and let its workers import this package."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    share_package(spark)
+
+
 def map_batches(df: DataFrame, schema: str, function: Callable[[dict[str, list]], dict[str, Iterable]]) -> DataFrame:
     """Apply ``function`` to every Arrow batch, given and returning columns by name.
 

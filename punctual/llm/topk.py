@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.llm.batches import prepare_workers
+from punctual.llm.batches import share_package
 from punctual.storage import materialize
 
-# Vectors of one block of the index, queries compared with it at once, and the factor of the quantisation.
-BLOCK, QUERIES, SCALE = 65536, 64, 256
+# Vectors of one block of the index, queries in one block, query blocks compared in one task, and the factor of the quantisation.
+BLOCK, QUERIES, QUERY_BLOCKS, SCALE = 65536, 64, 4, 256
 U, FULL = np.uint64, np.uint64(2**64 - 1)
 BLOCK_SCHEMA = "size bigint, ids binary, lows binary, widths binary, slices binary"
 
@@ -152,26 +152,30 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
 
     Both are quantised (``vec_id, values``).  Returns ``query_id, rank, vec_id,
-    score``; ties go to the smaller ``vec_id``.  Every block of queries meets
-    every block of the index, in a task that returns ``k`` rows for each query.
+    score``; ties go to the smaller ``vec_id``.  Each block of the index meets
+    each group of query blocks in a task of its own, that returns ``k`` rows for
+    each query.
     """
-    spark = vectors.sparkSession
-    prepare_workers(spark, 4096)
+    share_package(vectors.sparkSession)
     index = vectors.mapInArrow(lambda b: build_blocks(b, BLOCK, slice_block), BLOCK_SCHEMA)
+    index = materialize(index.withColumn("block", F.monotonically_increasing_id()), "slice_index")
     pack = lambda ids, values: {"query_size": values.shape[1], "query_ids": ids.tobytes(), "query_values": values.tobytes()}
-    asked = queries.dropDuplicates(["vec_id"]).coalesce(8)
-    asked = asked.mapInArrow(lambda b: build_blocks(b, QUERIES, pack), "query_size bigint, query_ids binary, query_values binary")
-    index, asked = materialize(index, "slice_index"), materialize(asked, "query_blocks")
-    # A row is now a whole block.
-    prepare_workers(spark, 1)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_pylist():
-                found = np.array(list(search_block(pair, pair, k)), np.int64).reshape(-1, 3)
-                yield pa.RecordBatch.from_arrays([pa.array(found[:, i]) for i in range(3)], names=["query_id", "vec_id", "score"])
-
-    pairs = asked.repartition(16).crossJoin(index).where("size = query_size")
-    found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    asked = queries.dropDuplicates(["vec_id"]).mapInArrow(lambda b: build_blocks(b, QUERIES, pack), "query_size bigint, query_ids binary, query_values binary")
+    asked = materialize(asked, "query_blocks")
+    groups = -(-asked.count() // QUERY_BLOCKS) or 1
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("query_ids"), F.lit(groups)).cast("int"))
+
+    def search(blocks: pa.Table, asked: pa.Table) -> pa.Table:
+        found = [row for block in blocks.to_pylist() for q in asked.to_pylist() if q["query_size"] == block["size"] for row in search_block(block, q, k)]
+        columns = np.array(found, np.int64).reshape(-1, 3)
+        return pa.table({name: pa.array(columns[:, i]) for i, name in enumerate(("query_id", "vec_id", "score"))})
+
+    # Of the index only the numbers of its blocks are broadcast: one for up to 65,536 vectors.
+    meeting = asked.crossJoin(F.broadcast(index.select(F.col("block").alias("meets"))))
+    spread = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    # A fixed number of tasks, as blocks are small for the work they make.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread, meeting = spread.repartition(tasks, "block", "part").groupBy("block", "part"), meeting.repartition(tasks, "meets", "part").groupBy("meets", "part")
+    found = spread.cogroup(meeting).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from punctual.llm import byte_bpe, packing, passage_sketch, personal_data, quality, simhash, substrings, topk, toxicity, trie_counts
 from punctual.llm.components import connected_components
@@ -146,6 +147,17 @@ def test_top_k_is_exact_with_ties_and_unusable_vectors(spark):
     assert sorted(map(tuple, topk.top_k(vectors, vectors.where("vec_id % 50 = 0")).collect())) == sorted(expected)
 
 
+def test_top_k_deals_blocks_to_tasks_and_leaves_the_session_alone(monkeypatch, spark):
+    monkeypatch.setattr(topk, "QUERY_BLOCKS", 1)
+    monkeypatch.setattr(topk, "QUERIES", 4)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, rows = spark.conf.get(setting), [(i, [float(i % 7), 1.0]) for i in range(400)]
+    vectors = topk.quantise(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).repartition(3)
+    monkeypatch.setattr(topk, "search_block", lambda block, queries, k: [(TaskContext.get().partitionId(), 0, 0)])
+    tasks = {r.query_id for r in topk.top_k(vectors, vectors.where("vec_id % 10 = 0")).collect()}
+    assert len(tasks) > 3 and spark.conf.get(setting) == before
+
+
 def test_packing_places_every_token_once(odd_docs, vocabulary):
     from tokenizers import Tokenizer
 
