@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.plans import arrivals, dimensions, mart, schedule
+from punctual.plans import arrivals, dimensions, mart, runs, schedule
 from punctual.session import configure
 from punctual.sources import staging
 from punctual.sources.tables import RawTables
@@ -123,6 +123,11 @@ class TransitData:
             self.assigned, self.staged_schedule("stop_times"), self.staged_schedule("stops"), self.dim_weather
         )
 
+    @cached_property
+    def ordered_matches(self) -> DataFrame:
+        """The stops at which each vehicle run was observed, in travel order."""
+        return runs.match_stops_in_order(self.assigned, self.staged_schedule("stop_times"), self.staged_schedule("stops"))
+
     @cached_property
     def run_facts(self) -> DataFrame:
         """The facts with the service date and feed of their observation."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from punctual.functions.timestamps import localize
 from punctual.jobs.context import TransitData
 from punctual.plans import landing, weather
-from punctual.storage import new_run_dir
+from punctual.storage import materialize, new_run_dir
 
 # Metadata written into backfilled weather documents.
 WEATHER_SOURCE = "hourly-archive"
@@ -37,21 +37,31 @@ def weather_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_backfill_plan(index, data.raw.weather_snapshots)
 
 
-def weather_backfill(spark: SparkSession, root: str, as_of: dt.date | None = None,
-                     days_back: int | None = None, out: str | None = None) -> DataFrame:
-    """Match snapshots lacking weather to the nearest reading, write the documents, summarise.
+def write_missing_weather(data: TransitData, weather_files: DataFrame, target: str, as_of: dt.date | None = None,
+                          days_back: int | None = None) -> DataFrame:
+    """Append a weather document to ``target`` for every readable poll without a file in ``weather_files`` that history can serve.
 
-    Snapshots that already have weather are skipped; documents go to ``out``
-    (a fresh folder in the shared folder by default), partitioned by date.
+    Returns the polls with ``has_weather`` as it was before.
     """
-    data = TransitData(spark, root)
     polls = data.raw.vehicle_polls
     index = landing.snapshot_index(polls, as_of, days_back)
-    flagged = weather.snapshots_with_weather(index, data.raw.weather_snapshots)
+    flagged = weather.snapshots_with_weather(index, weather_files)
     needed = flagged.where(~F.col("has_weather")).select("path").join(polls.select("path", "polled_at"), "path")
     matches = weather.nearest_weather(needed, data.raw.weather_history)
     docs = weather.weather_documents(matches, needed, WEATHER_SOURCE, WEATHER_LOCATION, WEATHER_LAT, WEATHER_LON)
-    target = out or new_run_dir(spark, "weather_backfill")
+    docs = materialize(docs, "missing_weather")  # ``weather_files`` may be read from the target
     docs.write.mode("append").partitionBy("date").json(target)
+    return flagged
+
+
+def weather_backfill(spark: SparkSession, root: str, as_of: dt.date | None = None,
+                     days_back: int | None = None, out: str | None = None) -> DataFrame:
+    """Match snapshots lacking weather to the nearest reading, write the documents, summarise.
+
+    Snapshots that already have weather are skipped; documents go to ``out``
+    (a fresh folder in the shared folder by default), partitioned by date.
+    """
+    data, target = TransitData(spark, root), out or new_run_dir(spark, "weather_backfill")
+    flagged = write_missing_weather(data, data.raw.weather_snapshots, target, as_of, days_back)
     written = spark.read.schema("path string").json(target)
     return weather.backfill_summary(flagged, written.select(weather.vehicle_path(F.col("path")).alias("path")))

@@ -240,11 +240,12 @@ class Warehouse:
         return (stored if dates is None else stored.where(F.col("event_date").isin(dates))).drop("event_date")
 
     def compute_facts(
-        self, staged: DataFrame | None = None, service_dates: DataFrame | None = None
+        self, staged: DataFrame | None = None, service_dates: DataFrame | None = None, weather: DataFrame | None = None
     ) -> tuple[DataFrame, dict[str, int]]:
         """Arrival facts from staged observations (default: all) and the registered schedule, stored.
 
-        ``service_dates`` restricts the observations to some service dates.
+        ``service_dates`` restricts the observations to some service dates, and
+        ``weather`` the facts to its hours instead of those of the stored dimension.
         The counts of rows left out come from the same run and are logged.
         """
         clean = arrivals.clean_observations(self.staged_vehicles() if staged is None else staged)
@@ -254,7 +255,7 @@ class Warehouse:
         assigned = arrivals.assign_feed(clean, schedule.feed_days(self.registry()), dropped)
         facts = materialize(arrivals.arrival_facts(
             assigned, self.staged_feed_table("stop_times"), self.staged_feed_table("stops"),
-            self.read("dim_weather", DIM_WEATHER_SCHEMA), dropped=dropped), "new_facts")
+            self.read("dim_weather", DIM_WEATHER_SCHEMA) if weather is None else weather, dropped=dropped), "new_facts")
         counts = dropped.counts()
         log_dropped(counts)
         return facts, counts
