@@ -25,7 +25,7 @@ class ModelRun:
         # The kept mart rows feed the vocabularies, the split, the scaling statistics and
         # the sequences, so they are written once to the shared checkpoint folder instead
         # of recomputing the mart for each.
-        self.kept = materialize(features.keep_top_routes(self.data.mart, top), "kept_mart")
+        self.kept = materialize(features.keep_top_routes(materialize(self.data.mart, "mart"), top), "kept_mart")
         rows = self.kept.where(F.col("delay_seconds").isNotNull())
         self.route_types, self.categories = features.vocabularies(rows, ["route_type", "weather_category"])
         self.width = len(features.feature_names(self.route_types, self.categories))
@@ -66,7 +66,7 @@ class ModelRun:
 
 
 def keep_top_routes(spark: SparkSession, root: str) -> DataFrame:
-    return features.keep_top_routes(TransitData(spark, root).mart)
+    return features.keep_top_routes(materialize(TransitData(spark, root).mart, "mart"))
 
 
 def delay_features(spark: SparkSession, root: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Entry points for reports on vehicle runs."""
+"""Entry points for reports on vehicle runs, connections and the course of delays over weeks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from punctual.jobs.context import TransitData
-from punctual.plans import runs
+from punctual.plans import change_points, runs, transfers
+from punctual.sources import delay_sketches as sketches
+from punctual.storage import materialize, new_run_dir
 
 
 def match_stops_in_order(spark: SparkSession, root: str) -> DataFrame:
@@ -17,3 +19,22 @@ def vehicle_delay_chains(spark: SparkSession, root: str) -> DataFrame:
     """Each trip's starting delay, split into what its vehicle brought along and what is new."""
     data = TransitData(spark, root)
     return runs.vehicle_delay_chains(data.ordered_matches, data.feed_days, data.staged_schedule("stop_times"))
+
+
+def missed_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """The planned changes between routes that break because one vehicle is late or the other early."""
+    data = TransitData(spark, root)
+    matches = materialize(data.ordered_matches, "ordered_matches")  # met with itself
+    return transfers.missed_transfers(matches, data.feed_days, data.staged_schedule("stops"), data.staged_schedule("trips"))
+
+
+def delay_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """The dates on which each route's usual delay moved to a new level."""
+    return change_points.delay_change_points(TransitData(spark, root).facts)
+
+
+def delay_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly delay quantiles and vehicle counts per route, from stored daily summaries."""
+    path = new_run_dir(spark, "delay_sketches")
+    sketches.summarise_days(TransitData(spark, root).facts, path)
+    return sketches.weekly_delays(sketches.read_summaries(spark, path))
