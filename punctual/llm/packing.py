@@ -14,6 +14,7 @@ Null texts count as empty (one end id).  Repeated rows are packed each.  Null
 
 from __future__ import annotations
 
+import json
 from zlib import crc32
 
 import numpy as np
@@ -34,8 +35,10 @@ RANK_PARTS = 64
 class WordEncoder:
     """Ids of whole texts, encoding each distinct word once.
 
-    The vocabulary's tokenizer drops white space and never joins words across
-    it, so a text's ids are those of its words in order.
+    A tokenizer that lower-cases, drops white space and never joins words across
+    it gives a text the ids of its words in order.  Others get whole texts, and
+    so do texts that spell a special token in any case: only its own spelling
+    has the special id.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -44,6 +47,9 @@ class WordEncoder:
         from punctual.llm.byte_bpe import byte_characters
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        steps = json.loads(tokenizer_json)
+        self.by_words = all(part in json.dumps(steps[step]) for step, part in (("normalizer", "Lowercase"), ("pre_tokenizer", "Removed")))
+        self.special = [t["content"].lower() for t in steps["added_tokens"]]
         self.characters = dict(enumerate(byte_characters()))
         self.kept: dict[bytes, bytes] = {}
 
@@ -67,8 +73,11 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text, as unsigned 32-bit integers."""
-        get = self.kept.get
-        return b"".join([get(w) or self.encode_word(w) for w in (text or "").encode("utf-8", "replace").lower().split()])
+        get, text = self.kept.get, text or ""
+        lower = text.lower()
+        if not self.by_words or any(t in lower for t in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join([get(w) or self.encode_word(w) for w in text.encode("utf-8", "replace").lower().split()])
 
 
 _encoders: dict[int, WordEncoder] = {}

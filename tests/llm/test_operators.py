@@ -178,6 +178,17 @@ def test_packing_places_every_token_once(odd_docs, vocabulary):
     assert len(sequences) <= -(-sum(map(len, expected)) // 4096) + 1
 
 
+def test_word_encoder_equals_the_tokenizer_on_special_tokens(vocabulary):
+    from tokenizers import Tokenizer
+
+    for name, texts in (("word_bpe_49k.json", ["a <|endoftext|> b", "A<|ENDOFTEXT|>b", "<|StartOfText|>", "x <| y", "Plain, words."]), ("byte_bpe_50k.json", ["Two  Words\n"])):
+        with open(vocabulary(name), encoding="utf-8") as file:
+            content = file.read()
+        own, tokenizer = packing.WordEncoder(content), Tokenizer.from_str(content)
+        for text in texts:
+            assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_fullest_combination_leaves_least_slack():
     assert packing.fullest({7: 2, 5: 1, 3: 4}, 13) in ({7: 1, 3: 2}, {5: 1, 3: 2, 2: 1}, {7: 1, 5: 1})
     assert sum(n * c for n, c in packing.fullest({6: 5, 4: 1}, 16).items()) == 16
