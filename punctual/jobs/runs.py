@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from punctual.jobs.context import TransitData
-from punctual.plans import change_points, runs, transfers
+from punctual.plans import change_points, journeys, runs, transfers
 from punctual.sources import delay_sketches as sketches
 from punctual.storage import materialize, new_run_dir
 
@@ -15,6 +18,12 @@ def match_stops_in_order(spark: SparkSession, root: str) -> DataFrame:
     return TransitData(spark, root).ordered_matches
 
 
+def stop_passing_times(spark: SparkSession, root: str) -> DataFrame:
+    """When each vehicle passed each stop, worked out from its positions between stops."""
+    data = TransitData(spark, root)
+    return runs.stop_passing_times(data.assigned, data.staged_schedule("stop_times"), data.staged_schedule("stops"))
+
+
 def vehicle_delay_chains(spark: SparkSession, root: str) -> DataFrame:
     """Each trip's starting delay, split into what its vehicle brought along and what is new."""
     data = TransitData(spark, root)
@@ -38,3 +47,11 @@ def delay_sketches(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "delay_sketches")
     sketches.summarise_days(TransitData(spark, root).facts, path)
     return sketches.weekly_delays(sketches.read_summaries(spark, path))
+
+
+def earliest_arrivals(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 3, 20), start: dt.time = dt.time(8), minutes: int = 60) -> DataFrame:
+    """The stops passengers can reach from each stop in ``minutes``, setting out at ``start``, and how soon."""
+    data = TransitData(spark, root)
+    feed = data.feed_days.where(F.col("service_date") == day).select("feed_id")  # at most one row
+    tables = (data.staged_schedule(t).join(F.broadcast(feed), "feed_id", "left_semi") for t in ("stop_times", "stops"))
+    return journeys.earliest_arrivals(*tables, 3600 * start.hour + 60 * start.minute + start.second, 60 * minutes)

@@ -7,14 +7,19 @@ observations together, in order, tells such visits apart.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctual.functions.geo import EARTH_RADIUS_KM
 from punctual.functions.timestamps import epoch_micros, gtfs_clock_seconds, instant_after_midnight
-from punctual.plans.arrivals import nearby_stops, with_schedule
+from punctual.plans.arrivals import MATCH_RADIUS_M, nearby_stops, with_schedule
 from punctual.plans.timetable_effects import LONGEST_DELAY_S
 
 RUN = ["trip_id", "service_date", "vehicle_id"]
+# How much more delay than the least possible a position's line may imply.
+DELAY_SLACK_S = 300
 
 
 def numbered_stops(stop_times: DataFrame) -> DataFrame:
@@ -76,6 +81,64 @@ def match_stops_in_order(assigned: DataFrame, stop_times: DataFrame, stops: Data
     return kept.select(*RUN, F.col("stop_number").cast("int").alias("stop_number"), *[f"best.{c}" for c in ("stop_id", "scheduled_time", "actual_time", "delay_seconds")])
 
 
+def timetable_lines(stop_times: DataFrame) -> DataFrame:
+    """Each trip's timed stops (``feed_id, trip_id, stop_number, stop_id, clock_s``), repeated lines once."""
+    lines = numbered_stops(stop_times).select("feed_id", "trip_id", F.col("stop_sequence").alias("stop_number"), "stop_id", gtfs_clock_seconds("arrival_time").alias("clock_s"))
+    return lines.where("clock_s is not null").distinct()
+
+
+def measured_delays(assigned: DataFrame, lines: DataFrame, stops: DataFrame) -> DataFrame:
+    """Where each run was on its timetable, from positions near the lines between its stops.
+
+    Per run and ``timestamp``: ``planned``, the seconds past midnight at which
+    the place is due, and ``delay``.  Of several lines near a position those
+    that make it much later or earlier than need be are left out, then the
+    nearest counts.
+    """
+    located = stops.where("stop_lat is not null and stop_lon is not null").select("feed_id", "stop_id", "stop_lat", "stop_lon").dropDuplicates(["feed_id", "stop_id"])
+    end = F.lead(F.struct("stop_lat", "stop_lon", "clock_s")).over(Window.partitionBy("feed_id", "trip_id").orderBy("stop_number"))
+    ways = lines.join(located, ["feed_id", "stop_id"]).withColumn("end", end).where("end is not null").drop("stop_id")
+    seen = assigned.where("vehicle_id is not null and timestamp is not null").select("feed_id", *RUN, "timestamp", "lat", "lon").distinct()
+    # Metres east and north of the position.
+    metre = math.radians(1) * EARTH_RADIUS_KM * 1000
+    east = lambda lon: (lon - F.col("lon")) * F.cos(F.radians("lat")) * metre
+    north = lambda lat: (lat - F.col("lat")) * metre
+    ax, ay = east(F.col("stop_lon")), north(F.col("stop_lat"))
+    dx, dy = east(F.col("end.stop_lon")) - ax, north(F.col("end.stop_lat")) - ay
+    length = dx * dx + dy * dy
+    share = F.when(length > 0, F.least(F.greatest(-(ax * dx + ay * dy) / length, F.lit(0.0)), F.lit(1.0))).otherwise(0.0)
+    near = seen.join(ways, ["feed_id", "trip_id"]).withColumn("share", share).withColumn("distance_m", F.hypot(ax + F.col("share") * dx, ay + F.col("share") * dy))
+    near = near.where(F.col("distance_m") < MATCH_RADIUS_M).withColumn("planned", F.col("clock_s") + F.col("share") * (F.col("end.clock_s") - F.col("clock_s")))
+    since_midnight = (epoch_micros("timestamp") - epoch_micros(F.col("service_date").cast("timestamp_ntz"))) / F.lit(1e6)
+    timed = near.withColumn("delay", since_midnight - F.col("planned")).where(F.abs("delay") <= LONGEST_DELAY_S)
+    # One entry for each line of the trip at most.
+    options = timed.groupBy("feed_id", *RUN, "timestamp", "lat", "lon").agg(F.collect_list(F.struct("distance_m", "stop_number", "planned", "delay")).alias("options"))
+    least = F.array_min(F.transform("options", lambda o: F.abs(o["delay"])))
+    likely = options.withColumn("least", least).withColumn("way", F.array_min(F.filter("options", lambda o: F.abs(o["delay"]) <= F.col("least") + DELAY_SLACK_S)))
+    best = F.min(F.struct("way.distance_m", "way.planned", "way.delay")).alias("best")
+    return likely.groupBy("feed_id", *RUN, "timestamp").agg(best).select("feed_id", *RUN, "timestamp", "best.planned", "best.delay")
+
+
+def stop_passing_times(assigned: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """When each run passed each stop, from the measurements before and after it.
+
+    Between two successive measurements the delay is taken to change evenly
+    with the planned time.
+    """
+    lines = timetable_lines(stop_times)
+    measured = measured_delays(assigned, lines, stops)
+    following = F.lead(F.struct("planned", "delay")).over(Window.partitionBy(*RUN).orderBy("timestamp"))
+    pairs = measured.withColumn("next", following).where(F.col("next.planned") >= F.col("planned"))
+    passed = pairs.join(lines, ["feed_id", "trip_id"]).where(F.col("clock_s").between(F.col("planned"), F.col("next.planned")))
+    span, after = F.col("next.planned") - F.col("planned"), F.col("clock_s") - F.col("planned")
+    delay = F.when(span == 0, F.col("delay")).otherwise((F.col("delay") * (span - after) + F.col("next.delay") * after) / span)
+    first = passed.groupBy(*RUN, "stop_number").agg(F.min(F.struct("timestamp", "stop_id", "clock_s", delay.alias("delay"))).alias("p"))
+    scheduled = instant_after_midnight("service_date", "p.clock_s")
+    return first.select(
+        *RUN, F.col("stop_number").cast("int").alias("stop_number"), "p.stop_id", scheduled.alias("scheduled_time"),
+        F.timestamp_add("MICROSECOND", F.round(F.col("p.delay") * 1e6).cast("bigint"), scheduled).alias("passing_time"), "p.delay")
+
+
 def vehicle_delay_chains(matches: DataFrame, days: DataFrame, stop_times: DataFrame) -> DataFrame:
     """What part of each trip's starting delay its vehicle brought along from the trip before, and the trip where that began.
 
