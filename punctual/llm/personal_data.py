@@ -2,8 +2,9 @@
 
 Spans that a strict pattern accepts (e-mail and IP addresses, card and phone
 numbers) always count.  Looser candidates, such as a phone number without its
-country code or a number that might be a card's, are judged: a pattern, a
-gazetteer and a context labeler vote on every candidate of the corpus;
+country code, a number that might be a card's, or a long mixed string that may
+be a password or key, are judged: a pattern, a gazetteer and a context labeler
+vote on every candidate of the corpus;
 expectation-maximisation estimates from their agreement how reliable each is
 and how likely each candidate is personal; and a logistic classifier of spans
 is trained on those probabilities.  Votes and traits take few values, so Spark
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from punctual.llm.batches import map_batches, prepare_workers
 
-KINDS = ("email", "ip", "card", "phone")
+STRICT_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*STRICT_KINDS, "secret")
 Span = tuple[str, int, int]
 
 # The look-behind only saves trying each later start within a word that has already failed.
@@ -34,20 +36,23 @@ EMAIL = re.compile(f"(?<!{LOCAL})" + EMAIL_HERE.pattern)
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Candidates: area code and number without country code, long numbers, and addresses spelled out.
+# Candidates: area code and number without country code, long numbers, addresses spelled out, and long strings with letters and digits.
 LOOSE_PHONE = re.compile(r"(?<![0-9+] )(?<![0-9+])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-])[0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9])")
 LOOSE_CARD = re.compile(r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])")
 LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._-]{1,64}(?: ?[\[(]at[\])] ?| at )[A-Za-z0-9-]{1,63}(?: ?[\[(]dot[\])] ?| dot )[A-Za-z]{2,10}\b")
+SECRET = re.compile(r"(?<![\w+/.-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}=*(?![\w+/.-])")
 
 # Words that announce each kind, in English, German, French and Spanish.
 CONTEXT = {
     "email": ("mail", "contact", "kontakt", "contacto", "write", "correo", "courriel"),
     "card": ("card", "karte", "carte", "tarjeta", "visa", "mastercard", "amex", "payment"),
     "phone": ("phone", "call", "tel", "mobile", "fax", "anruf", "handy", "appel", "llama"),
+    "secret": ("token", "secret", "passw", "key", "auth", "bearer", "credential", "kennwort", "contrase", "mot de passe"),
 }
-# Endings of common mail hosts, first digits of card issuers, and area codes kept for fiction or services.
+# Endings of common mail hosts, first digits of card issuers, how well-known services' keys begin, and area codes kept for fiction or services.
 HOST_ENDINGS = ("com", "org", "net", "edu", "gov", "de", "fr", "es", "uk", "eu", "info")
 ISSUERS = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
+KEY_BEGINNINGS = ("AKIA", "ghp_", "github_pat_", "glpat-", "sk-", "sk_", "xox", "eyJ")
 SERVICE_AREAS = ("000", "555", "800", "900", "0800", "0900")
 
 
@@ -93,7 +98,7 @@ def in_order(spans: list[Span]) -> list[Span]:
 def loose_spans(text: str, strict: list[Span]) -> list[Span]:
     """Candidates that overlap no strict span and no earlier candidate."""
     taken, found = [(a, b) for _, a, b in strict], []
-    for kind, pattern in (("email", LOOSE_EMAIL), ("card", LOOSE_CARD), ("phone", LOOSE_PHONE)):
+    for kind, pattern in (("secret", SECRET), ("email", LOOSE_EMAIL), ("card", LOOSE_CARD), ("phone", LOOSE_PHONE)):
         for m in pattern.finditer(text) if kind != "email" or "at" in text and "dot" in text else ():
             if all(m.end() <= a or m.start() >= b for a, b in taken):
                 taken.append(m.span())
@@ -110,6 +115,10 @@ def traits(text: str, span: Span) -> tuple[str, tuple[int, int, int], tuple[int,
         pattern, known = (1 if passes_luhn(digits) else -1), (1 if digits.startswith(ISSUERS) else -1)
     elif kind == "phone":
         pattern, known = (1 if 9 <= len(digits) <= 12 else -1), (-1 if digits.startswith(SERVICE_AREAS) else 0)
+    elif kind == "secret":
+        # Names and slugs are made of words and numbers; keys mix letters and digits.
+        mixed = max(len(re.findall(r"[0-9][A-Za-z]|[A-Za-z][0-9]", part)) for part in re.split("[-_/+]", value))
+        pattern, known = (1 if mixed >= 4 else -1), (1 if value.startswith(KEY_BEGINNINGS) else 0)
     else:
         pattern, known = (1 if "[" in value or "(" in value else -1), (1 if value.lower().endswith(HOST_ENDINGS) else -1)
     context = 1 if any(w in before for w in CONTEXT[kind]) else -1 if re.search(r"[=#/_]\W*$", before) else 0
@@ -148,7 +157,7 @@ def train(docs: DataFrame) -> np.ndarray:
         return {"kind": [f[0] for f in found], "votes": [f[1] for f in found], "own": [f[2] for f in found]}
 
     judged = map_batches(docs.select("text"), "kind string, votes array<int>, own array<int>", judge)
-    # At most 3 kinds, 27 combinations of votes and 24 of traits.
+    # At most 4 kinds, 27 combinations of votes and 24 of traits.
     combinations = sorted(tuple(map(tuple, (r[0:1], r[1], r[2]))) + (r[3],) for r in judged.groupBy("kind", "votes", "own").count().collect())
     weights = np.zeros(len(encode(KINDS[0], (0, 0, 0), (0, 0, 0))))
     if not combinations:
@@ -181,7 +190,7 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def find(rows: dict[str, list]) -> dict:
         found = [find_spans(t, weights) for t in rows["text"]]
-        counts = {f"n_{k}": [sum(s[0] == k for s in strict) for strict, _ in found] for k in KINDS}
+        counts = {f"n_{k}": [sum(s[0] == k for s in strict) for strict, _ in found] for k in STRICT_KINDS}
         digests = [sha256(written(strict).encode()).hexdigest() for strict, _ in found]
         return {"doc_id": rows["doc_id"], **counts, "base_sha256": digests, "spans": [written(every) for _, every in found]}
 

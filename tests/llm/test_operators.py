@@ -215,6 +215,31 @@ def test_loose_spans_are_judged_by_agreeing_labelers(spark):
     assert masked.where("doc_id = 0").first().text == "please call [PHONE] now"
 
 
+def test_planted_spans_are_found_with_high_precision_and_recall(spark):
+    rng = np.random.default_rng(5)
+    digits = lambda n: "".join(map(str, rng.integers(0, 10, n)))
+    mixed = lambda n: "".join(rng.choice(list("0123456789abcdef"), n))
+    plain = lambda: " ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(12))
+    # All made up: personal data in its looser forms, and strings that only look like it.
+    private = {"phone": lambda: (" call ", f"(0{digits(2)}) {1 + rng.integers(9)}{digits(2)} {digits(4)}"), "secret": lambda: (' token = "', mixed(40)), "email": lambda: (" mail ", f"jo{mixed(3)} [at] host{digits(1)} [dot] org")}
+    harmless = [lambda: (" see /", f"release-notes-for-version-{digits(4)}"), lambda: (" number ", "9" + digits(15)), lambda: (" id=", "000-" + digits(4) + digits(4))]
+    rows, planted = [], set()
+    for i in range(400):
+        text = plain()
+        if i % 2:
+            kind = list(private)[i // 2 % 3]
+            before, value = private[kind]()
+            planted.add((i, f"{kind}:{len(text + before)}:{len(text + before + value)}"))
+        else:
+            before, value = harmless[i // 2 % 3]()
+        rows.append((i, f'{text}{before}{value} {plain()}'))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    strict = {(i, s) for i, t in rows for s in personal_data.written(personal_data.strict_spans(t)).split(",") if s}
+    found = {(r.doc_id, s) for r in personal_data.find_personal_data(docs, personal_data.train(docs)).collect() for s in r.spans.split(",") if s} - strict
+    recall, precision = len(found & planted) / len(planted), len(found & planted) / len(found)
+    assert recall > 0.95 and precision > 0.95, (recall, precision, sorted(found - planted)[:5], sorted(planted - found)[:5])
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng = np.random.default_rng(0)
     # Made-up texts: bad ones are table rows, toxic ones hold a made-up insult.
