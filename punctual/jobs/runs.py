@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.jobs.context import TransitData
-from punctual.plans import change_points, journeys, runs, transfers
+from punctual.plans import change_points, forecasts, journeys, runs, transfers
 from punctual.sources import delay_sketches as sketches
 from punctual.storage import materialize, new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 def match_stops_in_order(spark: SparkSession, root: str) -> DataFrame:
     """The stops at which each vehicle was observed, a second visit told from the first."""
@@ -30,6 +33,20 @@ def vehicle_delay_chains(spark: SparkSession, root: str) -> DataFrame:
     return runs.vehicle_delay_chains(data.ordered_matches, data.feed_days, data.staged_schedule("stop_times"))
 
 
+def forecast_next_stop(spark: SparkSession, root: str) -> DataFrame:
+    """How late each running trip of the latest dates would have been forecast at its next measured stop.
+
+    The errors of the model and of two simple forecasts are logged.
+    """
+    data = TransitData(spark, root)
+    options = materialize(runs.stop_options(data.assigned, data.staged_schedule("stop_times"), data.staged_schedule("stops")), "stop_options")
+    examples = forecasts.next_stop_examples(runs.in_travel_order(options), options, data.staged_weather)
+    found = materialize(forecasts.forecast_next_stop(materialize(examples, "next_stop_examples")), "forecasts")
+    errors = forecasts.forecast_errors(found).first()
+    log.info("%d forecasts; root mean squared error: model %s, mean %s, repeated delay %s", *errors)
+    return found.select(*runs.RUN, "stop_number", "stop_id", "scheduled_time", "forecast_at", "label", "prediction")
+
+
 def missed_transfers(spark: SparkSession, root: str) -> DataFrame:
     """The planned changes between routes that break because one vehicle is late or the other early."""
     data = TransitData(spark, root)

@@ -269,29 +269,39 @@ def events_by_route_type(mart: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(mart: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
-    """Pearson correlation for every ordered pair over pairwise-complete rows.
+    """Pearson correlation for every ordered pair over the rows where both are present.
 
-    Each row is unpivoted into one (pair, x, y) entry per unordered pair,
-    and a single grouped aggregation (partial before the shuffle, one group
-    per pair) computes ``regr_sxy / sqrt(regr_sxx * regr_syy)`` on exactly the
-    rows where both columns are present; zero variance yields NULL instead of
-    an error.  The symmetric half is mirrored afterwards.
+    All columns but the delay take one value for each hour of weather and hour
+    of the week, so facts are first summed up over those; only these sums are
+    paired.  A constant column gives NULL.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs
-    ])).alias("e")
-    stacked = mart.select(entries).select("e.*")
-    x, y = F.col("x"), F.col("y")
-    per_pair = stacked.groupBy("col_a", "col_b").agg(
-        F.regr_count(y, x).alias("n"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
+    calendar = [c for c in columns if c != "delay_seconds"]
+    delay = F.col("delay_seconds").cast("double")
+    sums = mart.groupBy(*[F.col(c).cast("double").alias(c) for c in calendar]).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.count(delay).cast("double").alias("n_delay"),
+        F.sum(delay).alias("delay"), F.sum(delay * delay).alias("squares"), F.min(delay).alias("low"), F.max(delay).alias("high"),
     )
-    corr = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    half = per_pair.select("col_a", "col_b", corr.alias("corr"))
+
+    def entry(a: str, b: str) -> Column:
+        """The sums of a pair over one group of facts; the delay, if any, is given first."""
+        x, y = F.col(a) if a in calendar else None, F.col(b) if b in calendar else None
+        n = F.col("n" if a in calendar else "n_delay")
+        sx, sxx, x_low, x_high = (F.col("delay"), F.col("squares"), F.col("low"), F.col("high")) if x is None else (n * x, n * x * x, x, x)
+        sy, syy, y_low, y_high = (sx, sxx, x_low, x_high) if y is None else (n * y, n * y * y, y, y)
+        values = {"n": n, "sx": sx, "sy": sy, "sxx": sxx, "syy": syy, "sxy": sxx if y is None else sx * y,
+                  "x_low": x_low, "x_high": x_high, "y_low": y_low, "y_high": y_high}
+        both = sx.isNotNull() & sy.isNotNull()
+        return F.when(both, F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), *[v.alias(k) for k, v in values.items()]))
+
+    ordered = sorted(columns, key=lambda c: c in calendar)
+    pairs = [entry(a, b) for i, a in enumerate(ordered) for b in ordered[i:]]
+    total = [F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+    ends = [F.min("x_low").alias("x_low"), F.max("x_high").alias("x_high"), F.min("y_low").alias("y_low"), F.max("y_high").alias("y_high")]
+    per_pair = sums.select(F.inline(F.array_compact(F.array(*pairs)))).groupBy("col_a", "col_b").agg(*total, *ends)
+    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    varied = (n >= 2) & (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    spread = F.sqrt(F.col("sxx") - sx * sx / n) * F.sqrt(F.col("syy") - sy * sy / n)
+    half = per_pair.select("col_a", "col_b", F.when(varied, (F.col("sxy") - sx * sy / n) / spread).alias("corr"))
     mirrored = half.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
     )

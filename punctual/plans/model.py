@@ -66,8 +66,8 @@ def fit_delay_model(spark: SparkSession, sequences: DataFrame, max_iterations: i
                     seed: int = 42) -> FittedModel:
     """Train on the train examples; validation examples choose the kept round."""
     vec = as_vectors(sequences.where(F.col("split").isin("train", "validation")))
-    train = vec.where(F.col("split") == "train").select("x", "label").cache()
-    val = vec.where(F.col("split") == "validation").select("x", "label").cache()
+    train = vec.where(F.col("split") == "train").select("x", "label")
+    val = vec.where(F.col("split") == "validation").select("x", "label")
     schema = "iteration int, train_mse double, validation_mse double, best boolean"
     if train.limit(1).count() == 0:
         return FittedModel(None, spark.createDataFrame([], schema), 0)
@@ -77,8 +77,6 @@ def fit_delay_model(spark: SparkSession, sequences: DataFrame, max_iterations: i
     val_mse = list(full.evaluateEachIteration(val, "squared")) if has_val else None
     rows, best = loss_curve(spark, train_mse, val_mse, max_iterations, patience)
     model = full if best == max_iterations else _regressor(best, seed).fit(train)
-    train.unpersist()
-    val.unpersist()
     return FittedModel(model, spark.createDataFrame(rows, schema), best)
 
 

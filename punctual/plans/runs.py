@@ -63,16 +63,25 @@ def ordered_choice() -> Column:
     return choose(field("time"), field("number"), field("delay_seconds"))
 
 
+def stop_options(assigned: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
+    """The stops near which each run was at each ``timestamp``: their ``number`` and the nearest ``match``."""
+    rows = with_schedule(nearby_stops(assigned, numbered_stops(stop_times), stops)).where("timestamp is not null and vehicle_id is not null")
+    detail = F.struct("distance_m", "stop_id", "scheduled_time", "delay_seconds")
+    return rows.groupBy(*RUN, "timestamp", F.col("stop_sequence").alias("number")).agg(F.min(detail).alias("match"))
+
+
 def match_stops_in_order(assigned: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """One row for each stop at which a run was observed, visits told apart by their order.
+    """One row for each stop at which a run was observed, visits told apart by their order."""
+    return in_travel_order(stop_options(assigned, stop_times, stops))
+
+
+def in_travel_order(options: DataFrame) -> DataFrame:
+    """The stops of ``stop_options`` that a run served, in order.
 
     A run has at most one observation for each poll of a day, so its options
     fit in one row.  Where several observations go to one stop, the nearest
     counts, then the earliest.
     """
-    rows = with_schedule(nearby_stops(assigned, numbered_stops(stop_times), stops)).where("timestamp is not null and vehicle_id is not null")
-    detail = F.struct("distance_m", "stop_id", "scheduled_time", "delay_seconds")
-    options = rows.groupBy(*RUN, "timestamp", F.col("stop_sequence").alias("number")).agg(F.min(detail).alias("match"))
     option = F.struct(epoch_micros("timestamp").alias("time"), "number", "match.*", F.col("timestamp").alias("actual_time"))
     runs = options.groupBy(*RUN).agg(F.sort_array(F.collect_list(option)).alias("options"))
     chosen = runs.withColumn("place", F.explode(ordered_choice())).select(*RUN, F.get("options", F.col("place")).alias("option"))
