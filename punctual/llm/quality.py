@@ -41,8 +41,23 @@ class SubwordModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[buckets(text, SIZES, BITS)].mean() + self.bias, -30, 30))))
 
 
-def fit(good: list[str], poor: list[str], share: float, seed: int = 5) -> SubwordModel:
-    """Learn vectors and output weights from texts of both classes.
+def bucket_shares(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's buckets and the share of its n-grams in each, by ``doc_id``.
+
+    Texts are hashed where they lie; however long one is, it gives at most
+    ``2**BITS`` buckets.
+    """
+
+    def hash_texts(rows: dict[str, list]) -> dict:
+        found = [np.unique(buckets(t, SIZES, BITS), return_counts=True) for t in rows["text"]]
+        return {"doc_id": rows["doc_id"], "ids": [ids.astype(np.int32) for ids, _ in found], "shares": [(n / n.sum()).astype(np.float32) for _, n in found]}
+
+    known = map_batches(texts, "doc_id bigint, ids array<int>, shares array<float>", hash_texts).toArrow().sort_by("doc_id")
+    return [(ids.values.to_numpy(), shares.values.to_numpy()) for ids, shares in zip(known["ids"], known["shares"], strict=True)]
+
+
+def fit(good: list[tuple[np.ndarray, np.ndarray]], poor: list[tuple[np.ndarray, np.ndarray]], share: float, seed: int = 5) -> SubwordModel:
+    """Learn vectors and output weights from the ``bucket_shares`` of both classes.
 
     Classes are seen equally often; ``share``, the good ones' part of all, sets
     the output's level afterwards.
@@ -52,10 +67,7 @@ def fit(good: list[str], poor: list[str], share: float, seed: int = 5) -> Subwor
         return SubwordModel(np.zeros(1 << BITS, np.float32), float(np.log(max(share, 1e-3) / max(1 - share, 1e-3))))
     vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (1 << BITS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    known = []
-    for text in good + poor:
-        ids, counts = np.unique(buckets(text, SIZES, BITS), return_counts=True)
-        known.append((ids.astype(np.int32), (counts / counts.sum()).astype(np.float32)))
+    known = good + poor
     steps = PASSES * 2 * max(len(good), len(poor))
     for step in range(steps):
         label = step % 2
@@ -79,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame) -> SubwordModel:
     """Fit on labelled documents (``doc_id, quality``) that are not held out, at most ``MOST_PER_CLASS`` of a class."""
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "quality")
     counts = dict(known.groupBy("quality").count().collect())
-    good, poor = (sample(docs, known.where(F.col("quality") == q), MOST_PER_CLASS) for q in (1, 0))
+    good, poor = (bucket_shares(sample(docs, known.where(F.col("quality") == q), MOST_PER_CLASS)) for q in (1, 0))
     total = sum(counts.values())
     return fit(good, poor, counts.get(1, 0) / total if total else 0.5)
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from punctual.llm.batches import map_batches, prepare_workers
 from punctual.llm.ngrams import buckets
 from punctual.llm.training import held_out, sample
+from punctual.storage import materialize
 
 # Character n-gram lengths, buckets (as a power of two) and features kept.
 SIZES, BITS, FEATURES = (4, 5, 6), 20, 1024
@@ -83,27 +84,54 @@ def descend(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int)
     return weights, bias
 
 
-def fit(toxic: list[str], unlabelled: list[str], prior: float, seed: int = 3) -> PresenceModel:
-    """Minimise the non-negative positive-unlabelled risk on the features that tell best."""
+def documents_with(examples: DataFrame) -> np.ndarray:
+    """The number of unlabelled (first row) and of toxic examples that hold each bucket."""
+
+    def count(rows: dict[str, list]) -> dict:
+        counts = np.zeros((2, 1 << BITS), np.int32)
+        for text, toxic in zip(rows["text"], rows["toxic"], strict=True):
+            counts[int(toxic), np.unique(buckets(text, SIZES, BITS))] += 1
+        found = np.flatnonzero(counts.any(axis=0))
+        return {"bucket": found, "unlabelled": counts[0, found], "toxic": counts[1, found]}
+
+    parts = map_batches(examples, "bucket int, unlabelled int, toxic int", count)
+    # At most one row for each of the ``2**BITS`` buckets.
+    total = parts.groupBy("bucket").agg(F.sum("unlabelled").alias("unlabelled"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.zeros((2, 1 << BITS), np.int64)
+    counts[:, total["bucket"].to_numpy()] = total["unlabelled"].to_numpy(), total["toxic"].to_numpy()
+    return counts
+
+
+def presence(examples: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the chosen buckets each toxic and each unlabelled example holds, one row an example, by ``doc_id``."""
+
+    def mark(rows: dict[str, list]) -> dict:
+        held = [np.packbits(np.isin(chosen, buckets(t, SIZES, BITS))).tobytes() for t in rows["text"]]
+        return {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "held": held}
+
+    # A bit for each of at most ``FEATURES`` buckets.
+    rows = map_batches(examples, "doc_id bigint, toxic boolean, held binary", mark).toArrow().sort_by("doc_id")
+    held = np.frombuffer(b"".join(rows["held"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    held, toxic = np.unpackbits(held, axis=1, count=len(chosen)).astype(np.float32), rows["toxic"].to_numpy()
+    return held[toxic], held[~toxic]
+
+
+def fit(examples: DataFrame, prior: float, seed: int = 3) -> PresenceModel:
+    """Minimise the non-negative positive-unlabelled risk on the features that tell best.
+
+    ``examples`` are stored rows ``doc_id, text, toxic``, toxic being false for
+    unlabelled ones.  Their texts are hashed where they lie, once to count
+    features and once to mark the chosen ones.
+    """
     weights = np.zeros(1 << BITS, np.float32)
-    if not toxic or not unlabelled:
+    size = dict(examples.groupBy("toxic").count().collect())
+    if len(size) < 2:
         return PresenceModel(weights, -30.0)
-    # Features are hashed twice, to count and to select, as those of all texts together would fill the memory.
-    n = len(toxic)
-    counts = np.zeros((2, 1 << BITS), np.int32)
-    for i, text in enumerate(toxic + unlabelled):
-        counts[int(i >= n), np.unique(buckets(text, SIZES, BITS))] += 1
-    value = contrast(*counts, n, len(unlabelled), prior)
+    unlabelled, toxic = documents_with(examples)
+    value = contrast(toxic, unlabelled, size[True], size[False], prior)
     chosen = np.argsort(-value, kind="stable")[:FEATURES]
-    chosen = chosen[(value[chosen] > 0) & (counts[0][chosen] >= 3)]
-    place = np.full(1 << BITS, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    rows = np.zeros((n + len(unlabelled), len(chosen)), np.float32)
-    for i, text in enumerate(toxic + unlabelled):
-        at = place[buckets(text, SIZES, BITS)]
-        rows[i, at[at >= 0]] = 1
-
-    inner, bias = descend(rows[:n], rows[n:], prior, seed)
+    chosen = chosen[(value[chosen] > 0) & (toxic[chosen] >= 3)]
+    inner, bias = descend(*presence(examples, chosen), prior, seed)
     weights[chosen] = inner
     return PresenceModel(weights, bias)
 
@@ -116,9 +144,9 @@ def train(docs: DataFrame, labels: DataFrame) -> PresenceModel:
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "toxic")
     counts = dict(known.groupBy("toxic").count().collect())
     prior = counts.get(1, 0) / max(1, sum(counts.values()))
-    toxic = sample(docs, known.where("toxic = 1"), MOST_TOXIC)
-    unlabelled = sample(docs, docs.where(F.col("doc_id").isNotNull() & ~held_out()), MOST_UNLABELLED)
-    return fit(toxic, unlabelled, min(prior, 0.9))
+    toxic = sample(docs, known.where("toxic = 1"), MOST_TOXIC).withColumn("toxic", F.lit(True))
+    unlabelled = sample(docs, docs.where(F.col("doc_id").isNotNull() & ~held_out()), MOST_UNLABELLED).withColumn("toxic", F.lit(False))
+    return fit(materialize(toxic.unionByName(unlabelled), "toxicity_examples"), min(prior, 0.9))
 
 
 def score_toxicity(docs: DataFrame, model: PresenceModel, threshold: float = 0.5) -> DataFrame:

@@ -11,9 +11,11 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def sample(docs: DataFrame, ids: DataFrame, most: int) -> list[str]:
-    """The whole texts of at most ``most`` documents of ``ids``, chosen by a hash of the id."""
+def sample(docs: DataFrame, ids: DataFrame, most: int) -> DataFrame:
+    """``doc_id, text`` of at most ``most`` documents of ``ids``, chosen by a hash of the id.
+
+    Of rows that share an id, the smallest text is taken.
+    """
     chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     # At most ``most`` ids: small enough for every task.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    return [r["text"] or "" for r in sorted(rows.collect(), key=lambda r: r["doc_id"])]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))

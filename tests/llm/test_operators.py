@@ -10,6 +10,7 @@ from pyspark import TaskContext
 
 from punctual.llm import byte_bpe, packing, passage_sketch, personal_data, quality, simhash, substrings, topk, toxicity, trie_counts
 from punctual.llm.components import connected_components
+from punctual.llm.ngrams import buckets
 
 
 def by_id(df):
@@ -293,3 +294,22 @@ def test_odd_and_empty_tables(odd_docs, no_docs, labels, vocabulary):
     assert toxicity.without_toxic(odd_docs, toxicity.train(odd_docs, labels)).columns == odd_docs.columns
     vectors = odd_docs.selectExpr("doc_id as vec_id", "array(cast(n_chars as double)) as embedding").where("false")
     assert topk.top_k(topk.quantise(vectors), topk.quantise(vectors)).count() == 0
+
+
+def test_toxic_examples_without_telling_features_leave_the_prior(spark):
+    examples = spark.createDataFrame([(1, "same words", True), (2, "other words", False), (3, None, False)], "doc_id bigint, text string, toxic boolean")
+    model = toxicity.fit(examples, 0.2)
+    assert not model.weights.any() and 0 < model.score("same words") < 0.5
+
+
+def test_training_texts_are_counted_as_they_would_be_on_one_machine(spark, texts):
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate(texts)]
+    examples = spark.createDataFrame(rows, "doc_id bigint, text string, toxic boolean").repartition(5)
+    held = [set(buckets(t, toxicity.SIZES, toxicity.BITS)) for t in texts]
+    counts = toxicity.documents_with(examples)
+    some = sorted(held[0] | held[1])[::50]
+    for bucket in some:
+        assert list(counts[:, bucket]) == [sum(bucket in h for h, r in zip(held, rows, strict=True) if r[2] == toxic) for toxic in (False, True)]
+    toxic, unlabelled = toxicity.presence(examples, np.array(some))
+    assert [list(row) for row in toxic] == [[b in held[i] for b in some] for i in range(0, len(texts), 3)]
+    assert len(unlabelled) == len(texts) - len(toxic)
