@@ -2,13 +2,19 @@
 
 A text's passages (its lines, cut after sentences) are hashed to 64-bit
 digests.  Each digest is added to three cells of a small table, a cell being
-the number, the exclusive or and a checksum of the digests in it.  Subtracting
-another version's table cancels what both hold.  Peeling then recovers the
-differing digests one after another from cells left with a single one.
-
-A table too full to peel is retried larger: digests are dealt into parts by
-value, each part gets tables of its own, and a part that fails again gets
-wider ones.  Likeness is the share of passages, over both texts, that agree.
+the number and the exclusive or of the digests in it.  Subtracting another
+version's table cancels what both hold.  Peeling then recovers the differing
+digests one after another from cells left with a single one.
+
+A fingerprint is a series of such tables: the first holds half of the digests,
+chosen by their bits, the next half of the rest, and so on until none is left.
+It grows with the logarithm of the text's length, and two fingerprints are all
+that a comparison needs.  Each pair of tables is first peeled in a small form,
+whose cells are sums of the full table's; if that is too full, peeling is
+retried on the full, larger table.  Likeness is the share of passages, over both
+texts, that agree.  It is exact if all tables can be peeled, which holds for up
+to about fifty differing passages; otherwise it is that share among the digests
+of the tables that can, and zero if there are none.
 
 Everything is Spark SQL expressions.  Null and empty texts have no passages;
 two such texts are alike (1).  Passages repeated in one text count once, but a
@@ -17,67 +23,98 @@ digest of the whole text at the fingerprint's front tells such texts apart.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Columns of a table's three rows of cells: the fingerprint's own, then those of each retry.
-WIDTHS = (4, 8, 32)
-# Differing digests expected in a part, and rounds of peeling before a table counts as too full.
-PART, ROUNDS = 5, 6
+# Cells in each of a table's three rows, in its small and its full form, and rounds of peeling before it counts as too full.
+SMALL, FULL, ROUNDS = 4, 16, 10
+# Bits of a digest that choose its cell in each row, and the first of those that choose its table.
+ROW_BITS, TABLE_BIT, MOST_TABLES = (16, 24, 32), 40, 24
+# The low bits of a digest are a checksum of the others.
+CHECK = 2**16 - 1
 PASSAGE_END = r"\n|(?<=[.!?]) "
 
 
+def checksum(digest: Column) -> Column:
+    """What the low bits of a digest must be."""
+    return F.hash(digest.bitwiseAND(F.lit(~CHECK))).bitwiseAND(F.lit(CHECK)).cast("long")
+
+
 def digests(text: Column) -> Column:
-    """The distinct 64-bit hashes of a text's passages."""
+    """The distinct digests of a text's passages."""
     passages = F.filter(F.split(F.coalesce(text, F.lit("")), PASSAGE_END), lambda p: p != "")
-    return F.array_distinct(F.transform(passages, lambda p: F.xxhash64(p)))
+    hashes = F.transform(passages, lambda p: F.xxhash64(p))
+    return F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit(~CHECK)).bitwiseOR(checksum(h))))
 
 
 def places(width: int) -> Column:
-    """The cells of a table: which bits of a digest choose within the row, and the column they must give."""
-    return F.array(*[F.struct(F.lit(16 * row + 2).alias("shift"), F.lit(c).cast("long").alias("column")) for row in range(3) for c in range(width)])
+    """The cells of a table: where a digest's bits for the row begin, and the column they must give."""
+    return F.array(*[F.struct(F.lit(bit).alias("bit"), F.lit(c).cast("long").alias("column")) for bit in ROW_BITS for c in range(width)])
 
 
 def belongs(digest: Column, place: Column, width: int) -> Column:
     """Whether a digest is added to the cell at a place."""
-    return F.call_function("shiftrightunsigned", digest, place["shift"]).bitwiseAND(F.lit(width - 1)) == place["column"]
+    return F.call_function("shiftrightunsigned", digest, place["bit"]).bitwiseAND(F.lit(width - 1)) == place["column"]
 
 
-def cell(count: Column, key: Column, check: Column) -> Column:
+def cell(count: Column, key: Column) -> Column:
     """One cell of a table."""
-    return F.struct(count.cast("int").alias("count"), key.alias("key"), check.alias("check"))
+    return F.struct(count.cast("int").alias("count"), key.cast("long").alias("key"))
 
 
-def change(old: Column, count: Column, key: Column, check: Column) -> Column:
+def change(old: Column, count: Column, key: Column) -> Column:
     """A cell with ``count`` more digests whose exclusive or is ``key``."""
-    return cell(old["count"] + count, old["key"].bitwiseXOR(key), old["check"].bitwiseXOR(check))
+    return cell(old["count"] + count, old["key"].bitwiseXOR(key))
+
+
+def table(keys: Column) -> Column:
+    """The full table of an array of digests."""
+    add = lambda old, d: change(old, F.lit(1), d)
+    return F.transform(places(FULL), lambda p: F.aggregate(F.filter(keys, lambda d: belongs(d, p, FULL)), cell(F.lit(0), F.lit(0)), add))
+
 
+def tables(keys: Column) -> Column:
+    """A fingerprint's tables: of half of the digests, of half of the rest, until none is left."""
 
-def table(keys: Column, width: int) -> Column:
-    """The table of an array of digests."""
-    empty = cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
-    add = lambda old, d: change(old, F.lit(1), d, F.hash(d))
-    return F.transform(places(width), lambda p: F.aggregate(F.filter(keys, lambda d: belongs(d, p, width)), empty, add))
+    def deal(state: Column, bit: Column) -> Column:
+        chosen = lambda d: F.call_function("shiftrightunsigned", d, bit).bitwiseAND(F.lit(1)) == 1
+        dealt = F.concat(state["dealt"], F.array(F.filter(state["rest"], chosen)))
+        left = F.filter(state["rest"], lambda d: ~chosen(d))
+        return F.when(F.size(state["rest"]) == 0, state).otherwise(F.struct(dealt.alias("dealt"), left.alias("rest")))
+
+    bits = F.array(*[F.lit(TABLE_BIT + i) for i in range(MOST_TABLES)])
+    start = F.struct(F.array().cast("array<array<bigint>>").alias("dealt"), keys.alias("rest"))
+    # Whatever is left after the last bit shares one more table.
+    dealt = F.aggregate(bits, start, deal, lambda s: F.when(F.size(s["rest"]) == 0, s["dealt"]).otherwise(F.concat(s["dealt"], F.array(s["rest"]))))
+    return F.transform(dealt, table)
+
+
+def small(full: Column) -> Column:
+    """The small form of a table."""
+    columns = range(0, FULL, SMALL)
+    cells = [[full[row * FULL + first + c] for first in columns] for row in range(len(ROW_BITS)) for c in range(SMALL)]
+    return F.array(*[reduce(lambda a, b: change(a, b["count"], b["key"]), summed) for summed in cells])
 
 
 def subtract(one: Column, other: Column) -> Column:
     """The table of the digests that only one of two tables holds."""
-    return F.zip_with(one, other, lambda a, b: change(a, -b["count"], b["key"], b["check"]))
+    return F.zip_with(one, other, lambda a, b: change(a, -b["count"], b["key"]))
 
 
 def peel(difference: Column, width: int) -> Column:
     """The number of digests in a table of differences, or null if it is too full to tell."""
 
     def remove(state: Column, found: Column) -> Column:
-        take = lambda old, d: change(old, -d["count"], d["key"], F.hash(d["key"]))
+        take = lambda old, d: change(old, -d["count"], d["key"])
         left = F.zip_with(state["cells"], places(width), lambda c, p: F.aggregate(F.filter(found, lambda d: belongs(d["key"], p, width)), c, take))
         return F.struct(left.alias("cells"), (state["found"] + F.size(found)).alias("found"))
 
     def peel_once(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["count"]) == 1) & (c["check"] == F.hash(c["key"])))
-        found = F.array_distinct(F.transform(single, lambda c: F.struct(c["count"].alias("count"), c["key"].alias("key"))))
+        single = F.filter(state["cells"], lambda c: (F.abs(c["count"]) == 1) & (c["key"].bitwiseAND(F.lit(CHECK)) == checksum(c["key"])))
         # A one-element array, so that what was found is computed once.
-        return F.transform(F.array(found), lambda f: F.when(F.size(f) == 0, state).otherwise(remove(state, f)))[0]
+        return F.transform(F.array(F.array_distinct(single)), lambda found: F.when(F.size(found) == 0, state).otherwise(remove(state, found)))[0]
 
     start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
     rounds = F.array(*[F.lit(i) for i in range(ROUNDS)])
@@ -85,37 +122,29 @@ def peel(difference: Column, width: int) -> Column:
     return F.aggregate(rounds, start, peel_once, done)
 
 
-def deal(keys: Column, parts: Column) -> Column:
-    """Digests dealt into ``parts * parts`` arrays by value."""
-    each = F.sequence(F.lit(0), parts - 1)
-    spread = lambda array, by: F.transform(each, lambda i: F.filter(array, lambda d: F.pmod(by(d), parts) == i))
-    return F.flatten(F.transform(spread(keys, lambda d: F.floor(d / F.lit(2**48))), lambda group: spread(group, lambda d: F.hash(d))))
-
-
-def differing(one: Column, other: Column, width: int) -> Column:
-    """The number of digests that two arrays do not share, from tables of a width, or null."""
-    return peel(subtract(table(one, width), table(other, width)), width)
-
-
-def likeness(one: str, other: str) -> Column:
-    """How alike two texts are (0 to 1), from columns ``<name>_digests`` and ``<name>_table``."""
-    a, b = F.col(f"{one}_digests"), F.col(f"{other}_digests")
-    total = F.size(a) + F.size(b)
-    parts = F.ceil(F.sqrt(total / PART)).cast("int")
+def likeness(one: Column, other: Column) -> Column:
+    """How alike two texts are (0 to 1), from the tables of their fingerprints."""
+    empty = F.array(*[cell(F.lit(0), F.lit(0))] * (len(ROW_BITS) * FULL))
+    held = lambda cells: F.aggregate(F.slice(cells, 1, FULL), F.lit(0), lambda n, c: n + c["count"])
 
-    def part_difference(x: Column, y: Column) -> Column:
-        exact = F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
-        return F.coalesce(*[differing(x, y, width) for width in WIDTHS], exact)
+    def compare(a: Column, b: Column) -> Column:
+        a, b = F.coalesce(a, empty), F.coalesce(b, empty)
+        # One-element arrays, so that the difference is computed once.
+        found = F.transform(F.array(subtract(a, b)), lambda d: F.coalesce(peel(small(d), SMALL), peel(d, FULL)))[0]
+        return F.struct(found.alias("differing"), (held(a) + held(b)).alias("all"))
 
-    retried = F.aggregate(F.zip_with(deal(a, parts), deal(b, parts), part_difference), F.lit(0), lambda s, n: s + n)
-    found = F.coalesce(peel(subtract(F.col(f"{one}_table"), F.col(f"{other}_table")), WIDTHS[0]), retried)
-    return F.when(total == 0, 1.0).otherwise((total - found) / total)
+    peeled = F.filter(F.zip_with(one, other, compare), lambda t: t["differing"].isNotNull())
+    start = F.struct(F.lit(0).alias("differing"), F.lit(0).alias("all"))
+    add = lambda s, t: F.struct((s["differing"] + t["differing"]).alias("differing"), (s["all"] + t["all"]).alias("all"))
+    found = F.aggregate(peeled, start, add, lambda s: (s["all"] - s["differing"]) / F.greatest(s["all"], F.lit(1)))
+    return F.when((F.size(one) == 0) & (F.size(other) == 0), 1.0).otherwise(found)
 
 
-def written(text: Column, cells: Column) -> Column:
-    """A fingerprint as text: the whole text's digest, then each cell's number, digests and checksum in hexadecimal."""
-    parts = F.transform(cells, lambda c: F.concat_ws(".", c["count"].cast("string"), F.hex(c["key"]), F.hex(c["check"].cast("long").bitwiseAND(F.lit(2**32 - 1)))))
-    return F.lower(F.concat_ws("-", F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), F.array_join(parts, "-")))
+def written(text: Column, series: Column) -> Column:
+    """A fingerprint as text: the whole text's digest, then each table's cells as number and digests in hexadecimal."""
+    one_cell = lambda c: F.when(c["count"] == 0, "").otherwise(F.concat_ws(".", c["count"].cast("string"), F.hex(c["key"])))
+    one_table = lambda cells: F.array_join(F.transform(cells, one_cell), "-")
+    return F.lower(F.concat_ws("/", F.hex(F.xxhash64(F.coalesce(text, F.lit("")))), F.transform(series, one_table)))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -151,14 +180,13 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     half = F.floor(size / 2).cast("int")
     texts = with_next(docs).select("doc_id", size.cast("long").alias("n_chars"), "text", "next", F.concat(F.substring("text", F.lit(1), size - half), F.substring("next", F.lit(1), half)).alias("edited"))
     names = ("text", "edited", "next")
-    hashed = texts.select("*", *[digests(F.col(n)).alias(f"{n}_digests") for n in names])
-    sketched = hashed.select("*", *[table(F.col(f"{n}_digests"), WIDTHS[0]).alias(f"{n}_table") for n in names])
+    sketched = texts.select("*", *[tables(digests(F.col(n))).alias(f"{n}_tables") for n in ("text", "edited", "next")])
     return sketched.select(
         "doc_id",
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        written(F.col("text"), F.col("text_table")).alias("fingerprint"),
-        written(F.col("edited"), F.col("edited_table")).alias("edited_fingerprint"),
-        likeness("text", "edited").alias("near_edited"),
-        likeness("text", "next").alias("near_next"),
+        written(F.col("text"), F.col("text_tables")).alias("fingerprint"),
+        written(F.col("edited"), F.col("edited_tables")).alias("edited_fingerprint"),
+        likeness(F.col("text_tables"), F.col("edited_tables")).alias("near_edited"),
+        likeness(F.col("text_tables"), F.col("next_tables")).alias("near_next"),
     )
