@@ -85,6 +85,5 @@ def arrival_funnel(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     data = TransitData(spark, root)
     return arrivals.arrival_funnel(
-        data.clean, data.staged_vehicles, data.feed_days, data.staged_schedule("stop_times"),
-        data.staged_schedule("stops"), data.dim_weather,
+        data.staged_vehicles, data.feed_days, data.staged_schedule("stop_times"), data.staged_schedule("stops"), data.dim_weather,
     )

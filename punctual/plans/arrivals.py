@@ -283,18 +283,21 @@ def candidate_count(assigned: DataFrame, stop_times: DataFrame, stops: DataFrame
     )
 
 
-def arrival_funnel(clean_all: DataFrame, staged: DataFrame, days: DataFrame, stop_times: DataFrame,
+def arrival_funnel(staged: DataFrame, days: DataFrame, stop_times: DataFrame,
                    stops: DataFrame, dim_weather: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
     """Rows surviving each stage from staged observations to facts, in four passes.
 
-    The cleaned observations tagged with their feed are written once to the
-    checkpoint folder; cleaned, uncovered and covered come from one
+    Staged observations are counted while they are read and cleaned.  The
+    cleaned ones, tagged with their feed, are written once to the checkpoint
+    folder; cleaned, uncovered and covered come from one
     aggregation over them, candidates from per-trip counts, and the pairs
     within the radius (all clocks), also written once, give the rest.
     """
     governing = F.broadcast(days.select("service_date", "feed_id"))
+    scanned = DroppedRows()
+    clean = clean_observations(scanned.watch("observations", staged, F.lit(True)))
     # Read by three of the passes, so parsed and tagged once.
-    tagged = materialize(clean_all.join(governing, "service_date", "left"), "funnel_tagged")
+    tagged = materialize(clean.join(governing, "service_date", "left"), "funnel_tagged")
     coverage = tagged.agg(
         F.count(F.lit(1)).alias("cleaned"),
         F.count_if(F.col("feed_id").isNull()).alias("uncovered"),
@@ -315,12 +318,12 @@ def arrival_funnel(clean_all: DataFrame, staged: DataFrame, days: DataFrame, sto
         F.count(F.lit(1)).alias("arrivals"), F.count_if(F.col("has_weather").isNull()).alias("weatherless")
     ).first()
     counts = [
-        ("observations", staged.count()), ("cleaned", coverage["cleaned"]), ("uncovered", coverage["uncovered"]),
+        ("observations", scanned.counts()["observations"]), ("cleaned", coverage["cleaned"]), ("uncovered", coverage["uncovered"]),
         ("covered", coverage["covered"]), ("candidates", candidates), ("within_radius", radius["n"]),
         ("blank_times", radius["blank"]), ("arrivals", tail["arrivals"]), ("weatherless", tail["weatherless"]),
         ("facts", tail["arrivals"] - tail["weatherless"]),
     ]
-    return clean_all.sparkSession.createDataFrame(counts, "stage string, rows bigint")
+    return staged.sparkSession.createDataFrame(counts, "stage string, rows bigint")
 
 
 def arrival_facts(

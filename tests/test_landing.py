@@ -60,3 +60,14 @@ def test_weather_paths_mirror_and_invert(spark):
     df = spark.createDataFrame([("vehicles/c0/2025-03-06/vehicles_10-00-00.json",)], "p string")
     r = df.select(weather.weather_path(F.col("p")).alias("w")).select("w", weather.vehicle_path(F.col("w")).alias("v")).first()
     assert r.w == "weather/c0/2025-03-06/weather_10-00-00.json" and r.v == df.first().p
+
+
+def test_backfill_summary_by_hand(spark):
+    flagged = spark.createDataFrame(
+        [(f"vehicles/2025-03-0{day}/{i}.json", present) for day, i, present in
+         [(1, 1, True), (1, 2, False), (2, 1, False), (2, 2, False), (3, 1, True)]], "path string, has_weather boolean")
+    hits = flagged.where("path like '%03-01/2.json'").select("path")
+    assert tuple(weather.backfill_summary(flagged, hits).first())[:3] == (1, 2, 2)
+    assert not weather.backfill_summary(flagged, hits).first().total_failure
+    nothing = weather.backfill_summary(flagged, hits.limit(0)).first()
+    assert (nothing.collected, nothing.failed, nothing.days_fetched, nothing.total_failure) == (0, 3, 2, True)

@@ -90,3 +90,43 @@ def test_regression_metrics_handles_empty_split(spark):
     got = {r.model: r for r in model.regression_metrics(spark, {"a": empty, "b": some}).collect()}
     assert got["a"].examples == 0 and got["a"].rmse is None
     assert got["b"].mae == 1.0 and got["b"].r2 == 0.0
+
+
+def _examples(spark):
+    """Made-up sequences whose label is ten times the last step's first value."""
+    rows = []
+    for i in range(120):
+        split = "train" if i < 80 else "validation" if i < 100 else "test"
+        when = dt.datetime(2025, 3, 1, 8) + dt.timedelta(minutes=i)
+        rows.append((f"T{i}", "S", when, "R", split, [[0.0, 1.0], [float(i % 4), 1.0]], 10 * (i % 4)))
+    return spark.createDataFrame(
+        rows, "trip_id string, stop_id string, scheduled_time timestamp_ntz, route_id string, split string, "
+        "sequence array<array<double>>, label int")
+
+
+def test_model_learns_what_the_mean_cannot(spark):
+    examples = _examples(spark)
+    fitted = model.fit_delay_model(spark, examples)
+    # The first tree already tells the four labels apart, and two rounds without gain end training.
+    curve = [(r.iteration, r.validation_mse, r.best) for r in fitted.curve.orderBy("iteration").collect()]
+    assert curve == [(1, 0.0, True), (2, 0.0, False), (3, 0.0, False)] and fitted.best_iteration == 1
+    baseline = model.mean_baseline(examples)
+    assert {(r.label, r.prediction) for r in baseline.collect()} == {(10 * i, 15.0) for i in range(4)}
+    scores = {r.model: r for r in model.regression_metrics(
+        spark, {"mean": baseline, "trees": model.predict(fitted, examples)}).collect()}
+    assert scores["mean"].examples == scores["trees"].examples == 20
+    assert scores["mean"].mae == 10 and abs(scores["mean"].r2) < 1e-9
+    assert scores["trees"].rmse < 1
+
+
+def test_without_training_examples_there_are_no_predictions(spark):
+    examples = _examples(spark).where("split = 'test'")
+    fitted = model.fit_delay_model(spark, examples)
+    assert fitted.curve.count() == 0 and model.predict(fitted, examples).count() == 0
+
+
+def test_residuals_by_hand(spark):
+    predictions = spark.createDataFrame([(10, 8.0), (0, 4.0), (6, 6.0), (2, 0.0)], "label int, prediction double")
+    rows = sorted(model.residual_report(spark, predictions, 3).collect())
+    assert [(r.lower, r.upper, r["count"]) for r in rows] == [(-4.0, -2.0, 1), (-2.0, 0.0, 0), (0.0, 2.0, 3)]
+    assert {(r.mean_residual, r.std_residual, r.range_min, r.range_max) for r in rows} == {(0.0, 6**0.5, 0.0, 10.0)}

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from punctual.functions.geo import haversine_m, in_box
+from punctual.operators import keys
 from punctual.operators.asof import nearest_within
 from punctual.operators.audit import audit_report, missing_references, repeated_keys
 from punctual.operators.upsert import insert_missing, upsert, upsert_facts, upsert_weather
@@ -150,3 +151,12 @@ def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
     want = np.percentile(np.array(values, dtype=np.float64), [25, 50, 75])
     assert [got[p] for p in (0.25, 0.5, 0.75)] == list(want)
     assert exact_quantiles(df.where("t is null"), "t", [0.5]) == {0.5: None}
+
+
+def test_keys_depend_on_the_natural_key_alone(spark):
+    vehicles = spark.createDataFrame([("V1",), ("V2",), (None,)], "vehicle_id string")
+    ids = {r.vehicle_id: r.id for r in keys.vehicle_key(vehicles).collect()}
+    again = {r.vehicle_id: r.id for r in keys.vehicle_key(vehicles.where("vehicle_id > 'V1'").repartition(3)).collect()}
+    assert len(set(ids.values())) == 3 and again == {"V2": ids["V2"]}
+    hours = spark.sql("select timestamp_ntz'1970-01-02 03:00:00' as t")
+    assert hours.select(keys.hour_key("t")).first()[0] == 27
