@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from punctual.jobs.context import TransitData
-from punctual.plans import landing
+from punctual.plans import arrivals, landing
 from punctual.schemas import MART_COLUMNS
 from punctual.sources import mart_csv
 from punctual.sources.staging import stage_vehicle_rows
@@ -28,6 +28,21 @@ def test_run_elt_twice_changes_nothing(spark, small_root):
     assert {(r[1], r[2], r[3]) for r in first} == facts
 
 
+def test_timetable_is_not_gathered_in_the_driver(spark):
+    # Stored tables, as Spark sends out whole what it takes for small from the size of its files.
+    folder = tempfile.mkdtemp(prefix="stg-", dir="/tmp")
+    tables = {
+        "seen": "select 1 feed_id, 'T' trip_id, 47.5D lat, 19D lon",
+        "points": "select 1 feed_id, 'T' trip_id, 'S' stop_id, 47.5D stop_lat, 19D stop_lon",
+    }
+    for name, rows in tables.items():
+        spark.sql(rows).write.parquet(f"{folder}/{name}")
+    pairs = arrivals._grid_pairs(*[spark.read.parquet(f"{folder}/{name}") for name in tables])
+    assert pairs.count() == 1
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_replace_feed_partition_also_when_empty(spark, small_root):
     data = TransitData(spark, small_root)
     path = tempfile.mkdtemp(prefix="stg-", dir="/tmp") + "/stop_times"
