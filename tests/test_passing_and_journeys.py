@@ -3,6 +3,7 @@
 import datetime as dt
 import heapq
 import random
+import re
 
 import pytest
 
@@ -32,6 +33,19 @@ def test_even_speed_gives_the_exact_second(spark):
         assert r.stop_id == "S2" and abs((r.passing_time - r.scheduled_time).total_seconds() - r.delay) < 1e-3
 
 
+def test_only_lines_near_a_position_are_measured(spark):
+    # A long slanting line and a far one; near the pole a degree of longitude is short.
+    places = [(47.50, 19.0), (47.60, 19.2), (89.99, 19.2), (89.99, 21.0)]
+    lines = spark.createDataFrame([(1, "T", n + 1, f"S{n}", 28800 + 600 * n) for n in range(4)], "feed_id int, trip_id string, stop_number int, stop_id string, clock_s int")
+    stops = spark.createDataFrame([(1, f"S{n}", *p) for n, p in enumerate(places)], "feed_id int, stop_id string, stop_lat double, stop_lon double")
+    seen = [("T", DAY, "V", dt.datetime(2025, 3, 5, 8, 5 + 20 * i), *p, 1) for i, p in enumerate([(47.55, 19.1), (89.99, 22.0), (47.55, 19.2)])]
+    assigned = spark.createDataFrame(seen, "trip_id string, service_date date, vehicle_id string, timestamp timestamp_ntz, lat double, lon double, feed_id int")
+    found = runs.measured_delays(assigned, lines, stops)
+    assert sorted(r.planned for r in found.collect()) == pytest.approx([29100, 30600])
+    # The costly distance is worked out only inside a line's box.
+    assert re.search(r"CASE WHEN [^\n]*reach_lon[^\n]* THEN HYPOT", found._jdf.queryExecution().optimizedPlan().toString())
+
+
 def shortest(lines, near, start, end):
     """Earliest arrivals from every stop, settled one by one."""
     trips = {}
