@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from punctual.llm import byte_bpe, packing, passage_sketch, personal_data, quality, simhash, substrings, topk, toxicity, trie_counts
 from punctual.llm.components import connected_components
@@ -42,6 +43,17 @@ def test_token_counts_cover_every_row(odd_docs, vocabulary):
     assert len(rows) == odd_docs.count() and all((r.n_tokens > 0) == (r.n_words > 0) for r in rows)
 
 
+def test_passage_sketch_tells_a_guess_from_a_likeness(spark):
+    # One table each, far too full to be peeled: 300 digests, of which both hold the first ``shared``.
+    rows = spark.createDataFrame([(0,), (150,), (270,), (300,)], "shared int")
+    numbered = lambda first: F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: F.xxhash64(F.when(i <= F.col("shared"), i).otherwise(i + first)))
+    table = lambda first: F.array(passage_sketch.table(numbered(first)))
+    found = {r.shared: r.like for r in rows.select("shared", passage_sketch.likeness(table(1000), table(5000)).alias("like")).collect()}
+    assert [found[n].told for n in (0, 150, 270, 300)] == [0, 0, 0, 1]
+    assert found[300].near == 1 and all(abs(found[n].near - n / 300) < 0.3 for n in (0, 150, 270))
+    assert found[150].near > 0
+
+
 def test_passage_sketch_recovers_the_true_likeness(docs, texts):
     rows = by_id(passage_sketch.compare_versions(docs))
     passages = lambda t: {p for p in re.split(r"\n|(?<=[.!?]) ", t) if p}
