@@ -119,6 +119,24 @@ def test_model_learns_what_the_mean_cannot(spark):
     assert scores["trees"].rmse < 1
 
 
+def test_training_partitions_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(model, "PARTITION_EXAMPLES", 20, raising=False)
+    fit, parts = model.GBTRegressor.fit, []
+    monkeypatch.setattr(model.GBTRegressor, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    model.fit_delay_model(spark, _examples(spark).coalesce(1))
+    assert parts == [4]  # 80 examples, trained on once
+
+
+def test_kept_trees_equal_a_shorter_training(spark):
+    examples = _examples(spark).withColumn("label", F.col("label") + F.minute("scheduled_time") % 7)
+    train = model.as_vectors(examples.where("split = 'train'").coalesce(1))
+    kept = model.FittedModel(model._regressor(5, 42).fit(train), None, 3)
+    want = model._regressor(3, 42).fit(train).transform(model.as_vectors(examples.where("split = 'test'")))
+    got = model.predict(kept, examples)
+    pairs = zip(want.orderBy("scheduled_time").collect(), got.orderBy("scheduled_time").collect(), strict=True)
+    assert all(abs(a.prediction - b.prediction) < 1e-9 for a, b in pairs)
+
+
 def test_without_training_examples_there_are_no_predictions(spark):
     examples = _examples(spark).where("split = 'test'")
     fitted = model.fit_delay_model(spark, examples)
