@@ -71,3 +71,21 @@ def test_backfill_summary_by_hand(spark):
     assert not weather.backfill_summary(flagged, hits).first().total_failure
     nothing = weather.backfill_summary(flagged, hits.limit(0)).first()
     assert (nothing.collected, nothing.failed, nothing.days_fetched, nothing.total_failure) == (0, 3, 2, True)
+
+
+def test_documents_hold_their_vehicles_and_lie_together_by_date(spark):
+    # Made-up polls: 12 on each of 10 dates, poll 7 without vehicles and the others with two.
+    polls = spark.range(120).selectExpr(
+        "id poll_id", "concat('p', id) path", "concat('2025-03-1', id % 10, 'T10:00:00') polled_at", "'nested' payload")
+    positions = _positions(spark).limit(2).drop("poll_id").crossJoin(polls.where("poll_id <> 7").select("poll_id"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        docs = landing.snapshot_documents(polls, positions)
+        rows = docs.select("poll_id", "path", "date", F.size("data.data.list").alias("n"), F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.poll_id, r.path, r.n) for r in rows) == [(i, f"p{i}", 0 if i == 7 else 2) for i in range(120)]
+    parts = {r.part for r in rows}
+    assert len(parts) > 1 and len({(r.date, r.part) for r in rows}) < 10 + len(parts)
