@@ -73,6 +73,11 @@ def test_grid_pairing_equals_all_stops_pairing(spark):
     assert brute.count() > 50
 
 
+def test_few_stops_are_copied_for_the_grid(spark):
+    stops = spark.range(10_000).selectExpr("47 + rand(1) stop_lat", "18 + rand(2) stop_lon")
+    assert 10_000 < arrivals._stops_by_cell(stops).count() < 13_000
+
+
 def test_nearest_within_matches_brute_force(spark):
     rng = random.Random(3)
     left = [(f"p{i}", rng.randrange(0, 100_000)) for i in range(300)]
