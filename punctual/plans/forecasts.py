@@ -8,6 +8,8 @@ itself.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +25,9 @@ from punctual.plans.timetable_effects import LONGEST_DELAY_S
 # Boosting rounds and depth of the trees.
 TREES, DEPTH = 40, 5
 
+# Train examples in a partition.
+PARTITION_EXAMPLES = 20_000
+
 
 def clamped(delay: str) -> Column:
     """A delay, held within half an hour."""
@@ -72,6 +77,15 @@ def next_stop_examples(matches: DataFrame, options: DataFrame, weather: DataFram
     return temporal_split(known, 0.8, 0.9).select(*RUN, "stop_number", "stop_id", "scheduled_time", "forecast_at", "split", "label", "repeated", inputs)
 
 
+def dealt_by_run(examples: DataFrame) -> DataFrame:
+    """Examples dealt and sorted by key, so that trees do not depend on how they were stored.
+
+    Growing the trees takes hundreds of short passes, so there are no more partitions than the examples fill.
+    """
+    parts = max(1, math.ceil(examples.count() / PARTITION_EXAMPLES))
+    return examples.repartition(parts, *RUN).sortWithinPartitions(*RUN, "stop_number")
+
+
 def forecast_next_stop(examples: DataFrame) -> DataFrame:
     """The test examples with a ``prediction``, learnt from the train examples, and two simple ones.
 
@@ -81,12 +95,9 @@ def forecast_next_stop(examples: DataFrame) -> DataFrame:
     train, test = (examples.where(F.col("split") == s).withColumn("x", array_to_vector("inputs")) for s in ("train", "test"))
     if test.isEmpty():
         return test.select(*[c for c in test.columns if c != "x"], F.lit(0.0).alias("mean"), F.lit(0.0).alias("prediction"))
-    # Dealt and sorted by key, so that the trees do not depend on how the examples were stored.
-    parts = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = train.repartition(parts, *RUN).sortWithinPartitions(*RUN, "stop_number")
     trees = GBTRegressor(featuresCol="x", labelCol="label", maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=20, maxBins=64, seed=7)
     mean = train.select(F.avg("label")).scalar()
-    return trees.fit(dealt).transform(test).drop("x").withColumn("mean", mean)
+    return trees.fit(dealt_by_run(train)).transform(test).drop("x").withColumn("mean", mean)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

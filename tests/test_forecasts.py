@@ -72,3 +72,9 @@ def test_weather_is_the_latest_reading_by_then(spark):
     weather = spark.createDataFrame([(at(7, 50), 1.0, 5.0), (at(8, 10), 2.0, 6.0), (at(8, 31), 3.0, 7.0), (None, 9.0, 9.0)], "timestamp timestamp_ntz, rain double, temp double")
     moments = spark.createDataFrame([(at(8, 5),), (at(8, 30),), (at(8, 30),), (at(9, 59),), (at(12, 0),)], "forecast_at timestamp_ntz")
     assert {r.forecast_at: r.rain for r in forecasts.weather_before(moments, weather).collect()} == {at(8, 5): 1.0, at(8, 30): 2.0, at(9, 59): 3.0}
+
+
+def test_training_has_as_many_partitions_as_examples_fill(spark):
+    rows = spark.range(50_000).selectExpr("concat('T', id) trip_id", "date'2025-03-03' service_date", "'V' vehicle_id", "1 stop_number")
+    assert forecasts.dealt_by_run(rows).rdd.getNumPartitions() == 3
+    assert forecasts.dealt_by_run(rows.limit(100)).rdd.getNumPartitions() == 1
