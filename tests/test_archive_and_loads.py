@@ -153,6 +153,11 @@ def test_one_odd_value_loses_neither_file_nor_path(spark):
     assert (weather.path, weather.temp, weather.humidity, weather.pressure, weather.wind_deg, weather.cloudiness) == ("x.json", 3.0, 56, None, 10, None)
 
 
+def test_vehicle_lists_are_taken_over_as_they_were_read(spark, archive):
+    plan = landing.read_vehicle_archive(spark.read, f"{archive}/vehicles")._jdf.queryExecution().toString()
+    assert "try_variant_get(" in plan and "transform(" not in plan  # no copy of each list
+
+
 def test_runs_without_usable_observations_are_counted(spark, small_root):
     data, warehouse = TransitData(spark, small_root), Warehouse(spark, fresh_dir())
     # No schedule is loaded: every cleaned observation is uncovered.
